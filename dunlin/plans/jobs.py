@@ -13,8 +13,15 @@ from pyspark.sql import functions as F
 
 from dunlin.operators import index as idx
 from dunlin.operators import pairing
+from dunlin.operators import placement as pl
+from dunlin.operators import reads as rd
+from dunlin.operators import sam_records as sr
+from dunlin.operators import scoring as sc
+from dunlin.operators import seeding as sd
+from dunlin.options import AlignOptions
+from dunlin.plans import align as al
 from dunlin.plans import sam_reports as rep
-from dunlin.session import read_table
+from dunlin.session import cut_lineage, read_table
 from dunlin.sources import fastq, genome, sample_sheet
 
 
@@ -190,4 +197,176 @@ def merge_sam_shards(spark, data_dir):
     return rep.merge_sam_shards(_sam(spark, data_dir))
 
 
-__all__ = [n for n in dir() if not n.startswith("_") and n not in ("F", "DataFrame", "SparkSession")]
+
+# ---- reads prepared for alignment ------------------------------------------------------------------
+
+def lanes(spark, data_dir):
+    return sample_sheet.resolve_sample_sheet(_t(spark, data_dir, "sample_sheet"))
+
+
+def usable_lanes(spark, data_dir):
+    return sample_sheet.usable_lanes(_t(spark, data_dir, "sample_sheet"), landed_files(spark, data_dir))
+
+
+def trim_read_ends(spark, data_dir):
+    return rd.trim_read_ends(split_pair_mates(spark, data_dir), lanes(spark, data_dir))
+
+
+def decode_phred_qualities(spark, data_dir, offset=33):
+    return rd.decode_phred_qualities(split_pair_mates(spark, data_dir), offset)
+
+
+def convert_solexa_qualities(spark, data_dir):
+    return rd.convert_solexa_qualities(split_pair_mates(spark, data_dir), lanes(spark, data_dir))
+
+
+def normalize_qualities_by_sheet(spark, data_dir):
+    return rd.normalize_qualities_by_sheet(split_pair_mates(spark, data_dir), lanes(spark, data_dir))
+
+
+def prepared_mates(spark, data_dir):
+    return rd.prepare_mates(split_pair_mates(spark, data_dir), lanes(spark, data_dir))
+
+
+def extract_read_seeds(spark, data_dir, seed_len=22):
+    return sd.extract_read_seeds(prepared_mates(spark, data_dir), seed_len)
+
+
+def min_score_thresholds(spark, data_dir, func="L,-0.6,-0.6"):
+    return sc.min_score_thresholds(prepared_mates(spark, data_dir), func)
+
+
+# ---- genome index and seed matching ---------------------------------------------------------------
+
+def genome_index(spark, data_dir, opts: AlignOptions = AlignOptions()):
+    """Build the index from the landed FASTA; tiles and contigs are checkpointed for reuse."""
+    g = idx.build_genome_index(_t(spark, data_dir, "reference_lines"), opts.seed_len, opts.stride, opts.overlap)
+    g.tiles = cut_lineage(g.tiles)
+    g.contigs = cut_lineage(g.contigs)
+    return g
+
+
+def build_reference_index(spark, data_dir, out_dir=None):
+    """Build and save the index; returns per-contig tile and seed counts of the saved tables."""
+    from dunlin.session import checkpoint_dir
+    import os
+    import uuid
+
+    g = genome_index(spark, data_dir)
+    path = out_dir or os.path.join(checkpoint_dir(spark), f"index-{uuid.uuid4().hex}")
+    idx.save_index(g, path)
+    loaded = idx.load_index(spark, path)
+    tiles = loaded.tiles.groupBy("contig_id").agg(F.count(F.lit(1)).alias("tiles"))
+    seeds = loaded.seeds.groupBy("contig_id").agg(F.count(F.lit(1)).alias("seeds"))
+    return loaded.contigs.select("contig_id", "rname", "length").join(tiles, "contig_id", "left").join(
+        seeds, "contig_id", "left"
+    ).select("contig_id", "rname", "length", F.coalesce("tiles", F.lit(0)).alias("tiles"),
+             F.coalesce("seeds", F.lit(0)).alias("seeds"))
+
+
+def save_and_load_index(spark, data_dir, out_dir=None):
+    from dunlin.session import checkpoint_dir
+    import os
+    import uuid
+
+    g = idx.build_genome_index(_t(spark, data_dir, "reference_lines"))
+    path = out_dir or os.path.join(checkpoint_dir(spark), f"index-{uuid.uuid4().hex}")
+    idx.save_index(g, path)
+    return idx.load_index(spark, path).seeds.select("seed", "contig_id", "start")
+
+
+def match_seeds_exact(spark, data_dir):
+    return sd.match_seeds_exact(extract_read_seeds(spark, data_dir), seed_index(spark, data_dir))
+
+
+def match_seeds_one_mismatch(spark, data_dir):
+    return sd.match_seeds_one_mismatch(extract_read_seeds(spark, data_dir), seed_index(spark, data_dir), 1)
+
+
+def select_seed_candidates(spark, data_dir, effort=15, cap=1000):
+    lookup = sd.lookup_index(seed_index(spark, data_dir), cap)
+    return sd.select_seed_candidates(sd.match_seeds_exact(extract_read_seeds(spark, data_dir), lookup), effort)
+
+
+def score_ungapped_candidates(spark, data_dir):
+    opts = AlignOptions()
+    g = genome_index(spark, data_dir)
+    return sc.score_ungapped_candidates(select_seed_candidates(spark, data_dir), prepared_mates(spark, data_dir),
+                                        g.tiles, opts)
+
+
+def score_gapped_candidates(spark, data_dir):
+    opts = AlignOptions()
+    g = genome_index(spark, data_dir)
+    return sc.score_gapped_candidates(select_seed_candidates(spark, data_dir), prepared_mates(spark, data_dir),
+                                      g.tiles, opts)
+
+
+def filter_min_score(spark, data_dir):
+    return sc.filter_min_score(score_ungapped_candidates(spark, data_dir))
+
+
+def _run(spark, data_dir, opts: AlignOptions = AlignOptions(), lanes_df=None):
+    g = genome_index(spark, data_dir, opts)
+    ln = lanes_df if lanes_df is not None else lanes(spark, data_dir)
+    return al.align_lanes(_t(spark, data_dir, "fastq_lines"), ln, g, opts), g
+
+
+def resolve_mate_pairs(spark, data_dir):
+    hits = sc.distinct_hits(filter_min_score(spark, data_dir))
+    return pl.resolve_mate_pairs(hits).select(*pl.PLACEMENT_COLUMNS)
+
+
+def _gapped_run(spark, data_dir, opts=AlignOptions()):
+    run, g = _run(spark, data_dir, opts)
+    return run, g
+
+
+def rescue_unaligned_mates(spark, data_dir):
+    opts = AlignOptions(rescue=False)
+    run, g = _run(spark, data_dir, opts)
+    res = pl.rescue_unaligned_mates(run.placements, run.hits, run.mates, g.tiles, opts)
+    return res.select("r1_file", "pair_id", "anchor_mate", "contig_id", "anchor_start", "anchor_reverse", "start",
+                      "score", "cigar", "md")
+
+
+def compute_mapping_quality(spark, data_dir):
+    run, _ = _run(spark, data_dir)
+    return pl.compute_mapping_quality(run.placements)
+
+
+def report_best_placement(spark, data_dir):
+    run, _ = _run(spark, data_dir)
+    return pl.report_placements(run.placements, 1).select(*pl.REPORT_COLUMNS)
+
+
+def report_top_k_placements(spark, data_dir, k=3):
+    run, _ = _run(spark, data_dir, AlignOptions(effort=max(15, k)))
+    return pl.report_placements(run.placements, k).select(*pl.REPORT_COLUMNS)
+
+
+def report_all_placements(spark, data_dir):
+    run, _ = _run(spark, data_dir, AlignOptions(effort=None, seed_cap=None))
+    return pl.report_placements(run.placements, None).select(*pl.REPORT_COLUMNS)
+
+
+def build_sam_records(spark, data_dir):
+    run, _ = _run(spark, data_dir)
+    return run.records.select(*sr.RECORD_COLUMNS)
+
+
+def align_read_pairs(spark, data_dir):
+    """The flagship: every prepared pair of every sheet lane aligned, one record per mate."""
+    return build_sam_records(spark, data_dir)
+
+
+def restore_input_order(spark, data_dir):
+    return sr.restore_input_order(build_sam_records(spark, data_dir)).select("r1_file", "pair_id", "mate", "ord")
+
+
+def build_sam_header(spark, data_dir, no_hd=False, no_sq=False):
+    return sr.sam_header(scan_reference_contigs(spark, data_dir), no_hd, no_sq)
+
+
+def tag_read_group(spark, data_dir):
+    return sr.tag_read_group(lanes(spark, data_dir))
