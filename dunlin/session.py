@@ -18,11 +18,13 @@ def checkpoint_dir(spark: SparkSession) -> str:
     """The shared folder the cluster names in ``spark.checkpoint.dir``.
 
     Checkpoints and intermediate tables go there so that a lost executor
-    never loses data that only lived on its local disk.
+    never loses data that only lived on its local disk.  Where the setting
+    is absent, a folder inside the session's warehouse (shared storage on a
+    cluster) is used instead.
     """
     path = spark.conf.get("spark.checkpoint.dir", None)
     if not path:
-        raise RuntimeError("spark.checkpoint.dir is not set; name a shared folder")
+        path = os.path.join(spark.conf.get("spark.sql.warehouse.dir"), "_checkpoints")
     if spark.sparkContext.getCheckpointDir() is None:
         spark.sparkContext.setCheckpointDir(path)
     return path
