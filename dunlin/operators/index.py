@@ -14,7 +14,14 @@ import os
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from dunlin.sources.genome import genome_lines, scan_reference_contigs, tiles_from_lines, validate_reference_fasta
+from dunlin.session import cut_lineage
+from dunlin.sources.genome import (
+    genome_lines,
+    position_lines,
+    scan_reference_contigs,
+    tiles_from_lines,
+    validate_reference_fasta,
+)
 
 
 def build_seed_index(tiles: DataFrame, seed_len: int = 22, stride: int = 1000) -> DataFrame:
@@ -59,6 +66,23 @@ def approx_distinct_genome_seeds(seed_index: DataFrame, rsd: float = 0.004) -> D
     )
 
 
+def approx_frequent_genome_seeds(seed_index: DataFrame, cap: int = 1000) -> DataFrame:
+    """Seeds at more than ``cap`` index positions, counted by 64-bit seed hash.
+
+    Counting hashes instead of seed strings shrinks the shuffle to eight
+    bytes per distinct seed and task; a collision can only merge counts of
+    two seeds, with negligible probability.  At most ``rows / cap`` hashes
+    pass the cap -- a bound proven by counting -- so the frequent hashes are
+    broadcast to recover their seed text.
+    """
+    h = seed_index.select(F.xxhash64("seed").alias("h"), "seed")
+    frequent = h.groupBy("h").agg(F.count(F.lit(1)).alias("est_occurrences")).filter(
+        F.col("est_occurrences") > cap
+    )
+    names = h.join(F.broadcast(frequent.select("h")), "h", "left_semi").dropDuplicates(["h"])
+    return names.join(F.broadcast(frequent), "h").select("seed", F.col("est_occurrences").cast("long"))
+
+
 class GenomeIndex:
     """Contigs, tiles and seed index built with one geometry."""
 
@@ -77,18 +101,28 @@ class GenomeIndex:
 
 
 def build_genome_index(reference_lines: DataFrame, seed_len: int = 22, stride: int = 1000, overlap: int = 600,
-                       validate: bool = True) -> GenomeIndex:
-    """Contigs, tiles and seed index of a FASTA; refuses a FASTA with structural problems."""
+                       validate: bool = True, checkpoint: bool = True) -> GenomeIndex:
+    """Contigs, tiles and seed index of a FASTA; refuses a FASTA with structural problems.
+
+    With ``checkpoint``, the positioned lines, the tiles and the contigs are
+    checkpointed: validation, tiling and the contig scan share one pass over
+    the FASTA, and every alignment stage reads finished tiles.
+    """
     if overlap < seed_len - 1:
         raise ValueError("overlap must hold a whole seed")
+    pos = position_lines(reference_lines)
+    if checkpoint:
+        pos = cut_lineage(pos)
     if validate:
-        problem = validate_reference_fasta(reference_lines).limit(1).collect()
+        problem = validate_reference_fasta(reference_lines, pos).limit(1).collect()
         if problem:
             p = problem[0]
             raise ValueError(f"FASTA problem {p['issue']} at {p['file_name']}:{p['line_no']}")
-    _, seq = genome_lines(reference_lines)
+    _, seq = genome_lines(reference_lines, positioned=pos)
     tiles = tiles_from_lines(seq, stride, overlap)
-    contigs = scan_reference_contigs(reference_lines)
+    contigs = scan_reference_contigs(reference_lines, pos)
+    if checkpoint:
+        tiles, contigs = cut_lineage(tiles), cut_lineage(contigs)
     return GenomeIndex(contigs, tiles, build_seed_index(tiles, seed_len, stride), seed_len, stride, overlap)
 
 

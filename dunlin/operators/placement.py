@@ -171,14 +171,10 @@ def rescue_unaligned_mates(placements: DataFrame, hits: DataFrame, prepared: Dat
         F.col("end").alias("anchor_end"), F.col("reverse").alias("anchor_reverse"),
     )
     other = oriented(prepared).select(
-        "r1_file", "pair_id", F.col("mate").alias("other_mate"), F.col("reverse").alias("other_reverse"), "oseq",
-        "oqual",
+        "r1_file", "pair_id", (3 - F.col("mate")).alias("anchor_mate"), F.col("mate").alias("other_mate"),
+        F.col("reverse").alias("other_reverse"), (~F.col("reverse")).alias("anchor_reverse"), "oseq", "oqual",
     )
-    rows = anchors.join(
-        other,
-        (anchors.r1_file == other.r1_file) & (anchors.pair_id == other.pair_id)
-        & (other.other_mate == 3 - anchors.anchor_mate) & (other.other_reverse != anchors.anchor_reverse),
-    ).drop(other.r1_file).drop(other.pair_id)
+    rows = anchors.join(other, [*PAIR, "anchor_mate", "anchor_reverse"])
     W = opts.max_frag
     rows = rows.withColumn("read_len", F.length("oseq").cast("int")).filter(
         (F.col("read_len") > 0) & (F.col("read_len") <= W)

@@ -20,7 +20,11 @@ from dunlin.operators import scoring as sc
 from dunlin.operators import seeding as sd
 from dunlin.options import AlignOptions
 from dunlin.plans import align as al
+from dunlin.plans import iterative as it
+from dunlin.plans import read_qc as qc
+from dunlin.plans import sam_files, shards
 from dunlin.plans import sam_reports as rep
+from dunlin.plans import sheet_runs as runs
 from dunlin.session import cut_lineage, read_table
 from dunlin.sources import fastq, genome, sample_sheet
 
@@ -240,10 +244,7 @@ def min_score_thresholds(spark, data_dir, func="L,-0.6,-0.6"):
 
 def genome_index(spark, data_dir, opts: AlignOptions = AlignOptions()):
     """Build the index from the landed FASTA; tiles and contigs are checkpointed for reuse."""
-    g = idx.build_genome_index(_t(spark, data_dir, "reference_lines"), opts.seed_len, opts.stride, opts.overlap)
-    g.tiles = cut_lineage(g.tiles)
-    g.contigs = cut_lineage(g.contigs)
-    return g
+    return idx.build_genome_index(_t(spark, data_dir, "reference_lines"), opts.seed_len, opts.stride, opts.overlap)
 
 
 def build_reference_index(spark, data_dir, out_dir=None):
@@ -313,7 +314,7 @@ def _run(spark, data_dir, opts: AlignOptions = AlignOptions(), lanes_df=None):
 
 
 def resolve_mate_pairs(spark, data_dir):
-    hits = sc.distinct_hits(filter_min_score(spark, data_dir))
+    hits = cut_lineage(sc.distinct_hits(filter_min_score(spark, data_dir)))
     return pl.resolve_mate_pairs(hits).select(*pl.PLACEMENT_COLUMNS)
 
 
@@ -370,3 +371,103 @@ def build_sam_header(spark, data_dir, no_hd=False, no_sq=False):
 
 def tag_read_group(spark, data_dir):
     return sr.tag_read_group(lanes(spark, data_dir))
+
+
+# ---- read quality control ---------------------------------------------------------------------------
+
+def cycle_quality_profile(spark, data_dir):
+    return qc.cycle_quality_profile(normalize_qualities_by_sheet(spark, data_dir))
+
+
+def base_composition_by_cycle(spark, data_dir):
+    return qc.base_composition_by_cycle(normalize_qualities_by_sheet(spark, data_dir))
+
+
+def approx_frequent_read_seeds(spark, data_dir):
+    return qc.approx_frequent_read_seeds(cut_lineage(extract_read_seeds(spark, data_dir)))
+
+
+def approx_frequent_genome_seeds(spark, data_dir, cap=1000):
+    return idx.approx_frequent_genome_seeds(seed_index(spark, data_dir), cap)
+
+
+# ---- shards -----------------------------------------------------------------------------------------
+
+def write_sam_shards(spark, data_dir, n=4):
+    return shards.shard_sam_run_lines(merge_sam_shards(spark, data_dir), n)
+
+
+def stage_fastq_shards(spark, data_dir, n=8):
+    return shards.stage_fastq_shards(pair_mates_by_position(spark, data_dir), n)
+
+
+# ---- whole alignment jobs ---------------------------------------------------------------------------
+
+def _sheet_inputs(spark, data_dir):
+    return _t(spark, data_dir, "fastq_lines"), _t(spark, data_dir, "sample_sheet"), genome_index(spark, data_dir)
+
+
+def align_sample_sheet(spark, data_dir):
+    fq, sheet, g = _sheet_inputs(spark, data_dir)
+    return runs.align_sample_sheet(fq, sheet, g)
+
+
+def _new_table(spark, name):
+    import os
+    import uuid
+
+    from dunlin.session import checkpoint_dir
+
+    return os.path.join(checkpoint_dir(spark), f"{name}-{uuid.uuid4().hex}")
+
+
+def resume_interrupted_alignment(spark, data_dir, table=None, lanes_per_commit=2):
+    """Run the sheet alignment, stop it after one commit, restart it and return the finished table."""
+    fq, sheet, g = _sheet_inputs(spark, data_dir)
+    table = table or _new_table(spark, "lanes")
+    runs.sync_sample_sheet(fq, sheet, g, table, lanes_per_commit=lanes_per_commit, max_commits=1)
+    runs.sync_sample_sheet(fq, sheet, g, table, lanes_per_commit=lanes_per_commit)
+    return runs.read_lane_table(spark, table)
+
+
+def upsert_rerun_alignments(spark, data_dir, table=None):
+    """Align the sheet as submitted up to its median submission time, then apply the later rows."""
+    fq, sheet, g = _sheet_inputs(spark, data_dir)
+    table = table or _new_table(spark, "lanes")
+    cut = sheet.select(F.percentile_approx("submitted_at", 0.5).alias("t")).collect()[0]["t"]
+    runs.sync_sample_sheet(fq, sheet.filter(F.col("submitted_at") <= F.lit(cut)), g, table)
+    runs.sync_sample_sheet(fq, sheet, g, table)
+    return runs.read_lane_table(spark, table)
+
+
+def _first_usable_lane(spark, data_dir):
+    return usable_lanes(spark, data_dir).agg(F.min("r1_file")).collect()[0][0]
+
+
+def align_fastq_files_to_sam(spark, data_dir, r1_file=None):
+    fq, sheet, g = _sheet_inputs(spark, data_dir)
+    return sam_files.lane_sam_lines(fq, sheet, g, r1_file or _first_usable_lane(spark, data_dir), mode="drop")
+
+
+def sampled_alignment_rate(spark, data_dir, fraction=0.01):
+    fq, sheet, g = _sheet_inputs(spark, data_dir)
+    ln = usable_lanes(spark, data_dir)
+    prepared = rd.prepare_pairs(al.lane_pairs(fq, ln), ln)
+    return it.sampled_alignment_rate(prepared, ln, g, fraction=fraction)
+
+
+def _usable_prepared(spark, data_dir):
+    fq, _, g = _sheet_inputs(spark, data_dir)
+    ln = usable_lanes(spark, data_dir)
+    return rd.prepare_pairs(al.lane_pairs(fq, ln), ln), g
+
+
+def rescue_mates_until_stable(spark, data_dir):
+    prepared, g = _usable_prepared(spark, data_dir)
+    placements, _ = it.rescue_until_stable(prepared, g)
+    return pl.report_placements(placements, 1).select(*pl.REPORT_COLUMNS)
+
+
+def realign_unaligned_relaxed(spark, data_dir):
+    prepared, g = _usable_prepared(spark, data_dir)
+    return it.realign_unaligned(prepared, g)

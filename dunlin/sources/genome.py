@@ -55,7 +55,17 @@ def distinct_lines(reference_lines: DataFrame) -> DataFrame:
     return reference_lines.select("file_name", "line_no", "line").dropDuplicates(["file_name", "line_no"])
 
 
-def genome_lines(reference_lines: DataFrame, block: int = BLOCK) -> tuple[DataFrame, DataFrame]:
+def position_lines(reference_lines: DataFrame, block: int = BLOCK) -> DataFrame:
+    """Distinct FASTA lines with header flag, base count, file offset and owning header line.
+
+    Several genome tables derive from this one; jobs building more than one
+    of them checkpoint it once instead of recomputing the prefix sums.
+    """
+    return _blocked_positions(distinct_lines(reference_lines), block)
+
+
+def genome_lines(reference_lines: DataFrame, block: int = BLOCK,
+                 positioned: DataFrame | None = None) -> tuple[DataFrame, DataFrame]:
     """Split FASTA lines into a header table and positioned sequence lines.
 
     Returns ``(headers, seq_lines)``.  ``headers`` has ``file_name, hdr_line,
@@ -64,7 +74,7 @@ def genome_lines(reference_lines: DataFrame, block: int = BLOCK) -> tuple[DataFr
     ``offset`` is the 0-based position of the line's first base in its contig
     (``contig_id`` is null for lines before a file's first header).
     """
-    pos = _blocked_positions(distinct_lines(reference_lines), block)
+    pos = positioned if positioned is not None else position_lines(reference_lines, block)
     # The header table is the contig catalogue (one row per contig, like the
     # SAM header); numbering it in file order is a small global window.
     order = Window.orderBy("file_name", "hdr_line")
@@ -97,9 +107,9 @@ def _count(pattern: str) -> F.Column:
     return F.length(kept).cast("long")
 
 
-def contig_stats(reference_lines: DataFrame) -> DataFrame:
+def contig_stats(reference_lines: DataFrame, positioned: DataFrame | None = None) -> DataFrame:
     """Per contig: name, description, length and base counts by class."""
-    headers, seq = genome_lines(reference_lines)
+    headers, seq = genome_lines(reference_lines, positioned=positioned)
     sums = (
         seq.filter(F.col("contig_id").isNotNull())
         .groupBy("contig_id")
@@ -119,9 +129,9 @@ def contig_stats(reference_lines: DataFrame) -> DataFrame:
     return out.withColumn("n", F.col("length") - F.col("a") - F.col("c") - F.col("g") - F.col("t"))
 
 
-def scan_reference_contigs(reference_lines: DataFrame) -> DataFrame:
+def scan_reference_contigs(reference_lines: DataFrame, positioned: DataFrame | None = None) -> DataFrame:
     """One row per contig: id in file order, name, description, length, ambiguous bases."""
-    return contig_stats(reference_lines).select(
+    return contig_stats(reference_lines, positioned).select(
         "contig_id", "file_name", "rname", "description", "length", F.col("n").alias("n_bases")
     )
 
@@ -136,9 +146,9 @@ def contig_base_composition(reference_lines: DataFrame) -> DataFrame:
     )
 
 
-def validate_reference_fasta(reference_lines: DataFrame) -> DataFrame:
+def validate_reference_fasta(reference_lines: DataFrame, positioned: DataFrame | None = None) -> DataFrame:
     """Structural problems of the FASTA, one row per (line, issue); none for a clean file."""
-    headers, seq = genome_lines(reference_lines)
+    headers, seq = genome_lines(reference_lines, positioned=positioned)
     lengths = seq.filter(F.col("contig_id").isNotNull()).groupBy("contig_id").agg(F.sum("n").alias("length"))
     blank = F.regexp_replace("line", BLANKS, "") == ""
     before = seq.filter(F.col("contig_id").isNull() & ~blank).select(
