@@ -26,6 +26,7 @@ from dunlin.plans import sam_files, shards
 from dunlin.plans import sam_reports as rep
 from dunlin.plans import sheet_runs as runs
 from dunlin.session import cut_lineage, read_table
+from dunlin.streaming import landing as stream
 from dunlin.sources import fastq, genome, sample_sheet
 
 
@@ -471,3 +472,29 @@ def rescue_mates_until_stable(spark, data_dir):
 def realign_unaligned_relaxed(spark, data_dir):
     prepared, g = _usable_prepared(spark, data_dir)
     return it.realign_unaligned(prepared, g)
+
+
+# ---- streams over landed lines ----------------------------------------------------------------------
+
+def _landing(spark, data_dir, files_per_batch=None):
+    return stream.landed_lines_stream(spark, data_dir, "fastq_lines.parquet", files_per_batch)
+
+
+def stream_validate_fastq_lines(spark, data_dir, out=None):
+    out = out or _new_table(spark, "validated")
+    stream.run_stream(_landing(spark, data_dir), stream.validation_handler(out), f"{out}/_checkpoint")
+    return stream.validated_records(spark, out)
+
+
+def stream_landed_reads_by_sample(spark, data_dir, out=None):
+    out = out or _new_table(spark, "landed")
+    counts = stream.hourly_counts_stream(_landing(spark, data_dir))
+    stream.run_stream(counts, stream.hourly_counts_handler(f"{out}/counts"), f"{out}/_checkpoint")
+    return stream.landed_reads_by_sample(spark, f"{out}/counts")
+
+
+def stream_align_landed_reads(spark, data_dir, out=None):
+    out = out or _new_table(spark, "streamed")
+    aligner = stream.StreamAligner(out, _t(spark, data_dir, "sample_sheet"), genome_index(spark, data_dir))
+    stream.run_stream(_landing(spark, data_dir), aligner, f"{out}/_checkpoint")
+    return stream.streamed_alignments(spark, out)
