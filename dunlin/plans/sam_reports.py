@@ -98,6 +98,19 @@ def approx_insert_size_quantiles(sam_lines: DataFrame, accuracy: int = 2000) ->
     return agg.select("run", "n", *[F.get("q", i).cast("long").alias(nm) for i, nm in enumerate(names)])
 
 
+# DuckDB SQL over ``sam_lines``: MAPQ histogram of aligned primary records per
+# run, a record line repeated within a run counted once.
+MAPQ_HISTOGRAM_SQL = """
+WITH rec AS (
+  SELECT DISTINCT split_part(file_name, '/', 2) AS run, line FROM sam_lines WHERE NOT starts_with(line, '@')
+), f AS (
+  SELECT run, CAST(split_part(line, chr(9), 2) AS INTEGER) AS flag,
+         CAST(split_part(line, chr(9), 5) AS INTEGER) AS mapq FROM rec
+)
+SELECT run, mapq, count(*) AS records FROM f WHERE flag & 256 = 0 AND flag & 4 = 0 GROUP BY 1, 2
+"""
+
+
 def mapq_histogram(sam_lines: DataFrame) -> DataFrame:
     """Per run and MAPQ: aligned primary records with that MAPQ."""
     return (

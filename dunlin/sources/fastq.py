@@ -13,6 +13,34 @@ from pyspark.sql import functions as F
 
 from dunlin.functions.text import mate_of_file, partner_file, strip_one_cr
 
+# DuckDB SQL over the landed ``fastq_lines`` table: every four-line record with
+# its first broken rule, what ``validate_fastq_records`` returns in mode keep.
+VALIDATED_RECORDS_SQL = """
+WITH clean AS (
+  SELECT DISTINCT file_name, line_no, regexp_replace(line, '\r$', '') AS line FROM fastq_lines
+), rec AS (
+  SELECT file_name, line_no // 4 AS record_no,
+         max(CASE WHEN line_no % 4 = 0 THEN line END) AS name,
+         max(CASE WHEN line_no % 4 = 1 THEN line END) AS seq,
+         max(CASE WHEN line_no % 4 = 2 THEN line END) AS plus,
+         max(CASE WHEN line_no % 4 = 3 THEN line END) AS qual
+  FROM clean GROUP BY 1, 2
+)
+SELECT file_name, record_no, name, seq, plus, qual,
+       CASE WHEN name IS NULL OR seq IS NULL OR plus IS NULL OR qual IS NULL THEN 'incomplete'
+            WHEN NOT starts_with(name, '@') THEN 'bad_name'
+            WHEN NOT starts_with(plus, '+') THEN 'bad_separator'
+            WHEN length(seq) <> length(qual) THEN 'length_mismatch' END AS error
+FROM rec
+"""
+
+# DuckDB SQL: read-length histogram per file over valid records.
+READ_LENGTH_HISTOGRAM_SQL = (
+    "SELECT file_name, CAST(length(seq) AS INTEGER) AS length, count(*) AS records FROM ("
+    + VALIDATED_RECORDS_SQL
+    + ") WHERE error IS NULL GROUP BY 1, 2"
+)
+
 LINE_SCHEMA = {"file_name": "string", "line_no": "bigint", "line": "string", "landed_at": "timestamp_ntz"}
 RECORD_FIELDS = ("name", "seq", "plus", "qual")
 
