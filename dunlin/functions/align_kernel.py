@@ -21,7 +21,7 @@ from dataclasses import dataclass
 
 import numpy as np
 
-NEG = -(10 ** 8)
+NEG = -(10 ** 6)
 N_CODE = ord("N")
 
 
@@ -131,18 +131,20 @@ def _merge(ops):
     return out
 
 
-def score_gapped(reads, quals, windows, lead, band, min_score, p: Penalties = Penalties()):
+def score_gapped(reads, quals, windows, lead, band, min_score, p: Penalties = Penalties(), drift=None):
     """Best end-to-end alignment with gaps, its start inside a band around the diagonal.
 
-    For row ``x`` with read length ``L`` and band ``b``, ``windows[x]`` holds
-    genome bases from absolute position ``w0``; ``lead[x] = (diag - 2b) - w0``
-    places the window (negative when the window was clipped at the contig
-    start).  Starts lie in ``[diag - b, diag + b]`` and the path drifts at most
-    ``b`` further; a drift beyond that costs more than the threshold allows.
-    Rows scoring below ``min_score[x]`` get their score but no traceback.
+    For row ``x`` with read length ``L``, start half-width ``s = band[x]``
+    and gap drift ``g = drift[x]`` (``band[x]`` when not given),
+    ``windows[x]`` holds genome bases from absolute position ``w0``;
+    ``lead[x] = (diag - s - g) - w0`` places the window (negative when the
+    window was clipped at the contig start).  Starts lie in
+    ``[diag - s, diag + s]`` and the path drifts at most ``g`` further; ``g``
+    is the longest gap the minimum score allows.  Rows scoring below
+    ``min_score[x]`` get their score but no traceback.
 
     Returns ``score`` (None when no alignment fits the contig), ``offset``
-    (start minus ``diag - 2b``), ``ref_len``, ``cigar``, ``md``, ``nm``.
+    (start minus ``diag - s - g``), ``ref_len``, ``cigar``, ``md``, ``nm``.
     """
     n = len(reads)
     out_score = [None] * n
@@ -151,27 +153,29 @@ def score_gapped(reads, quals, windows, lead, band, min_score, p: Penalties = Pe
     out_cigar = [None] * n
     out_md = [None] * n
     out_nm = [None] * n
-    lengths = np.fromiter((len(s) for s in reads), np.int64, n)
+    lengths = np.fromiter((len(x) for x in reads), np.int64, n)
     bands = np.asarray(band, np.int64)
-    keys = sorted(set(zip(lengths.tolist(), bands.tolist())))
-    for L, b in keys:
-        idx_all = np.nonzero((lengths == L) & (bands == b))[0]
+    drifts = bands if drift is None else np.asarray(drift, np.int64)
+    keys = sorted(set(zip(lengths.tolist(), bands.tolist(), drifts.tolist())))
+    for L, b, g in keys:
+        idx_all = np.nonzero((lengths == L) & (bands == b) & (drifts == g))[0]
         if L == 0:
             continue
-        width = L + 4 * b
-        chunk = max(8, int(3e7 // max(1, L * (4 * b + 1))))
+        wd = 2 * b + 2 * g + 1
+        width = L + wd - 1
+        chunk = max(8, int(3e7 // max(1, L * wd)))
         for c0 in range(0, len(idx_all), chunk):
             idx = idx_all[c0:c0 + chunk]
             r = _stack([reads[i] for i in idx], L)
             q = _stack([quals[i] for i in idx], L)
             gw = np.zeros((len(idx), width), np.uint8)
             for row, i in enumerate(idx):
-                # gw[t] holds genome position (diag - 2b) + t, i.e. window[t + lead].
+                # gw[t] holds genome position (diag - s - g) + t, i.e. window[t + lead].
                 w = windows[i].encode("latin-1")
                 src, dst = max(0, int(lead[i])), max(0, -int(lead[i]))
                 seg = w[src:src + width - dst]
                 gw[row, dst:dst + len(seg)] = np.frombuffer(seg, np.uint8)
-            res = _gapped_group(r, q, gw, L, b, np.asarray([min_score[i] for i in idx], np.int64), p)
+            res = _gapped_group(r, q, gw, L, b, g, np.asarray([min_score[i] for i in idx], np.int64), p)
             for row, i in enumerate(idx):
                 sc, off, ops = res[row]
                 if sc is None:
@@ -187,19 +191,23 @@ def score_gapped(reads, quals, windows, lead, band, min_score, p: Penalties = Pe
     return out_score, out_off, out_rlen, out_cigar, out_md, out_nm
 
 
-def _gapped_group(r, q, gw, L, b, min_score, p: Penalties):
-    """Rows of equal length and band; returns (score, window offset of start, ops) per row."""
+def _gapped_group(r, q, gw, L, b, g, min_score, p: Penalties):
+    """Rows of equal length, start band ``b`` and drift ``g``; (score, window offset of start, ops) per row.
+
+    Scores stay far inside int32 (``NEG`` marks impossible cells), so the
+    dynamic programme runs on 32-bit arrays.
+    """
     n = r.shape[0]
-    wd = 4 * b + 1
+    wd = 2 * b + 2 * g + 1
     result = [(None, None, None)] * n
     # Ungapped starts inside the band: if one scores at least -min_gap no gapped path can beat it.
     best_u = np.full(n, NEG, np.int64)
     best_k = np.zeros(n, np.int64)
-    order = [2 * b] + [k for k in range(b, 3 * b + 1) if k != 2 * b]
+    order = [g + b] + [k for k in range(g, g + 2 * b + 1) if k != g + b]
     for k in order:
-        s = -_penalty(r, q, gw[:, k:k + L], p).sum(axis=1, dtype=np.int64)
-        better = s > best_u
-        best_u = np.where(better, s, best_u)
+        sc = -_penalty(r, q, gw[:, k:k + L], p).sum(axis=1, dtype=np.int64)
+        better = sc > best_u
+        best_u = np.where(better, sc, best_u)
         best_k = np.where(better, k, best_k)
     easy = best_u >= -p.min_gap
     for row in np.nonzero(easy)[0]:
@@ -209,19 +217,20 @@ def _gapped_group(r, q, gw, L, b, min_score, p: Penalties):
         return result
     r, q, gw, ms = r[hard], q[hard], gw[hard], min_score[hard]
     m = len(hard)
-    ks = np.arange(wd, dtype=np.int64)
-    M = np.full((m, wd), NEG, np.int64)
-    M[:, b:3 * b + 1] = 0
-    I = np.full((m, wd), NEG, np.int64)
-    D = np.full((m, wd), NEG, np.int64)
+    i32 = np.int32
+    ks = np.arange(wd, dtype=i32)
+    M = np.full((m, wd), NEG, i32)
+    M[:, g:g + 2 * b + 1] = 0
+    I = np.full((m, wd), NEG, i32)
+    D = np.full((m, wd), NEG, i32)
     m_from = np.zeros((L, m, wd), np.uint8)
     i_ext = np.zeros((L, m, wd), np.bool_)
     d_src = np.zeros((L + 1, m, wd), np.int16)
     oi, ei = p.read_open + p.read_extend, p.read_extend
     od, ed = p.ref_open, p.ref_extend
-    rows = np.arange(m)[:, None]
+    low = NEG // 2
     for i in range(L):
-        pen = _penalty(r[:, i:i + 1], q[:, i:i + 1], gw[:, i:i + wd], p).astype(np.int64)
+        pen = _penalty(r[:, i:i + 1], q[:, i:i + 1], gw[:, i:i + wd], p).astype(i32)
         if i == 0:
             prev = M
         else:
@@ -229,28 +238,27 @@ def _gapped_group(r, q, gw, L, b, min_score, p: Penalties):
             choice = stacked.argmax(axis=0)
             m_from[i] = choice
             prev = np.take_along_axis(stacked, choice[None], 0)[0]
-        M_new = np.where((prev > NEG // 2) & (pen < -NEG // 2), prev - pen, NEG)
-        I_new = np.full((m, wd), NEG, np.int64)
+        M_new = np.where((prev > low) & (pen < -low), prev - pen, i32(NEG))
+        I_new = np.full((m, wd), NEG, i32)
         if i >= 1:
             open_i = M[:, 1:] - oi
             ext_i = I[:, 1:] - ei
             I_new[:, :-1] = np.maximum(open_i, ext_i)
             i_ext[i, :, :-1] = ext_i > open_i
-            I_new = np.where(I_new > NEG // 2, I_new, NEG)
+            I_new = np.where(I_new > low, I_new, i32(NEG))
         enc = (M_new + ed * ks) * 1024 + ks
         cm = np.maximum.accumulate(enc, axis=1)
-        shifted = np.concatenate([np.full((m, 1), NEG * 1024, np.int64), cm[:, :-1]], axis=1)
+        shifted = np.concatenate([np.full((m, 1), NEG * 1024, i32), cm[:, :-1]], axis=1)
         val = shifted // 1024
         d_src[i + 1] = (shifted - val * 1024).astype(np.int16)
-        D_new = np.where(val > NEG // 2, val - ed * ks - od, NEG)
+        D_new = np.where(val > low, val - ed * ks - od, i32(NEG))
         M, I, D = M_new, I_new, D_new
     final = M.max(axis=1)
     kend = M.argmax(axis=1)
-    del rows
     for x in range(m):
         sc = int(final[x])
         row = hard[x]
-        if sc <= NEG // 2:
+        if sc <= low:
             continue
         if sc < ms[x]:
             result[row] = (sc, None, None)
@@ -295,8 +303,9 @@ def ungapped_batches(batches, p: Penalties = Penalties()):
 def gapped_batches(batches, p: Penalties = Penalties()):
     """``mapInPandas`` body for gapped scoring.
 
-    Input rows carry ``oseq, oqual, window, lead, band, min_score`` and
-    ``base`` (absolute genome position of ``diag - 2b``).  Output rows add
+    Input rows carry ``oseq, oqual, window, lead, band, min_score``, an
+    optional ``drift`` and ``base`` (absolute genome position of
+    ``diag - band - drift``).  Output rows add
     ``score, start, end, cigar, md, nm``; rows with no alignment inside the
     contig are dropped.
     """
@@ -308,8 +317,10 @@ def gapped_batches(batches, p: Penalties = Penalties()):
         sc, off, rlen, cigar, md, nm = score_gapped(
             pdf["oseq"].tolist(), pdf["oqual"].tolist(), pdf["window"].tolist(),
             pdf["lead"].to_numpy(), pdf["band"].to_numpy(), pdf["min_score"].to_numpy(), p,
+            pdf["drift"].to_numpy() if "drift" in pdf.columns else None,
         )
-        out = pdf.drop(columns=["oseq", "oqual", "window", "lead", "band", "min_score"])
+        out = pdf.drop(columns=[c for c in ("oseq", "oqual", "window", "lead", "band", "drift", "min_score")
+                                if c in pdf.columns])
         base = pdf["base"].to_numpy()
         out["score"] = pd.array(sc, dtype="Int32")
         start = [None if o is None else int(b + o) for b, o in zip(base, off)]

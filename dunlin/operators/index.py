@@ -14,7 +14,7 @@ import os
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from dunlin.session import cut_lineage
+from dunlin.session import cut_lineage, spread
 from dunlin.sources.genome import (
     genome_lines,
     position_lines,
@@ -27,7 +27,7 @@ from dunlin.sources.genome import (
 def build_seed_index(tiles: DataFrame, seed_len: int = 22, stride: int = 1000) -> DataFrame:
     """``seed, contig_id, start`` for every position whose seed holds no N."""
     n = F.least(F.lit(stride), F.length("seq") - seed_len + 1)
-    positions = tiles.select(
+    positions = spread(tiles, "contig_id", "tile").select(
         "contig_id",
         "start",
         "seq",

@@ -15,9 +15,10 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from dunlin.functions import align_kernel as ak
-from dunlin.operators.scoring import fetch_windows, penalties, threshold_columns
+from dunlin.operators.scoring import band_column, fetch_windows, penalties, threshold_columns
 from dunlin.operators.seeding import oriented
 from dunlin.options import AlignOptions
+from dunlin.session import spread
 
 PAIR = ("r1_file", "pair_id")
 SIDE_FIELDS = ("contig", "start", "end", "reverse", "score", "read_len", "cigar", "md", "nm")
@@ -183,22 +184,27 @@ def rescue_unaligned_mates(placements: DataFrame, hits: DataFrame, prepared: Dat
     # reverse anchor: the forward mate lies in [anchor_end - W, anchor_end).
     lo = F.when(~F.col("anchor_reverse"), F.col("anchor_start")).otherwise(F.col("anchor_end") - W)
     rows = rows.withColumn("ws0", lo)
+    # Starts cover the window (half-width ``band``); paths drift at most
+    # ``drift``, the longest gap the minimum score allows.
     b = F.floor((F.lit(W) - F.col("read_len") + 1) / 2).cast("int")
+    t, m = threshold_columns(F.col("read_len"), opts.score_min)
     rows = rows.withColumn("band", b).withColumn("diagonal", F.col("ws0") + F.col("band"))
-    rows = rows.withColumn("base", F.col("diagonal") - 2 * F.col("band"))
-    rows = rows.withColumn("ws", F.greatest(F.lit(0).cast("long"), F.col("ws0"))).withColumn("we", F.col("ws0") + W)
-    _, m = threshold_columns(F.col("read_len"), opts.score_min)
     rows = rows.withColumn("min_score", m).filter(F.col("min_score").isNotNull())
+    rows = rows.withColumn("drift", F.coalesce(band_column(t, opts), F.lit(0)))
+    rows = rows.withColumn("base", F.col("diagonal") - F.col("band") - F.col("drift"))
+    rows = rows.withColumn("ws", F.greatest(F.lit(0).cast("long"), F.col("base"))).withColumn(
+        "we", F.col("diagonal") + F.col("read_len") + F.col("band") + F.col("drift")
+    )
     rows = fetch_windows(rows, tiles, opts.stride).withColumn("lead", F.col("base") - F.col("ws"))
     keys = ["r1_file", "pair_id", "anchor_mate", "contig_id", "anchor_start", "anchor_end", "anchor_reverse",
             "other_mate", "other_reverse", "read_len"]
-    rows = rows.select(*keys, "oseq", "oqual", "window", "lead", "band", "min_score", "base")
+    rows = rows.select(*keys, "oseq", "oqual", "window", "lead", "band", "drift", "min_score", "base")
     schema = (
         "r1_file string, pair_id bigint, anchor_mate int, contig_id bigint, anchor_start bigint, anchor_end bigint, "
         "anchor_reverse boolean, other_mate int, other_reverse boolean, read_len int, score int, start bigint, "
         "end bigint, cigar string, md string, nm int"
     )
-    scored = rows.mapInPandas(functools.partial(ak.gapped_batches, p=penalties(opts)), schema)
+    scored = spread(rows, *PAIR).mapInPandas(functools.partial(ak.gapped_batches, p=penalties(opts)), schema)
     return scored.filter(F.col("cigar").isNotNull() & (F.col("score") >= m))
 
 

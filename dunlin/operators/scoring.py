@@ -19,6 +19,7 @@ from pyspark.sql import functions as F
 from dunlin.functions import align_kernel as ak
 from dunlin.operators.seeding import MATE_KEYS, oriented
 from dunlin.options import AlignOptions
+from dunlin.session import spread
 
 # Workers receive the kernel by value, so they need nothing but NumPy and pandas.
 cloudpickle.register_pickle_by_value(ak)
@@ -100,7 +101,7 @@ def score_ungapped_candidates(candidates: DataFrame, prepared: DataFrame, tiles:
         "r1_file string, pair_id bigint, mate int, reverse boolean, contig_id bigint, diagonal bigint, "
         "read_len int, score int, nm int, md string"
     )
-    scored = rows.mapInPandas(functools.partial(ak.ungapped_batches, p=penalties(opts)), schema)
+    scored = spread(rows, *MATE_KEYS).mapInPandas(functools.partial(ak.ungapped_batches, p=penalties(opts)), schema)
     return scored.select(
         *MATE_KEYS, "reverse", "contig_id", F.col("diagonal").alias("start"),
         (F.col("diagonal") + F.col("read_len")).alias("end"), "read_len", "score",
@@ -138,7 +139,7 @@ def score_gapped_candidates(candidates: DataFrame, prepared: DataFrame, tiles: D
         "r1_file string, pair_id bigint, mate int, reverse boolean, contig_id bigint, diagonal bigint, "
         "read_len int, score int, start bigint, end bigint, cigar string, md string, nm int"
     )
-    scored = rows.mapInPandas(functools.partial(ak.gapped_batches, p=penalties(opts)), schema)
+    scored = spread(rows, *MATE_KEYS).mapInPandas(functools.partial(ak.gapped_batches, p=penalties(opts)), schema)
     return scored.select(*HIT_COLUMNS, "diagonal")
 
 

@@ -52,17 +52,33 @@ def extract_read_seeds(prepared: DataFrame, seed_len: int = 22) -> DataFrame:
     return seeds.filter(F.instr("seed", "N") == 0)
 
 
+def seed_code(seed: F.Column) -> F.Column:
+    """A seed of A, C, G, T packed two bits per base into a bigint (up to 32 bases).
+
+    Joins, counts and shuffles then key on eight bytes instead of a string.
+    """
+    return F.conv(F.translate(seed, "ACGT", "0123"), 4, 10).cast("long")
+
+
 def lookup_index(seed_index: DataFrame, cap: int | None) -> DataFrame:
-    """Index rows usable for lookup: seeds at no more than ``cap`` positions (all when None)."""
+    """Index rows usable for lookup, keyed by ``code``: seeds at no more than ``cap`` positions (all when None)."""
+    coded = seed_index.select(seed_code(F.col("seed")).alias("code"), "contig_id", "start")
     if cap is None:
-        return seed_index
-    frequent = seed_index.groupBy("seed").agg(F.count(F.lit(1)).alias("_n")).filter(F.col("_n") > cap)
-    return seed_index.join(frequent.select("seed"), "seed", "left_anti")
+        return coded
+    frequent = coded.groupBy("code").agg(F.count(F.lit(1)).alias("_n")).filter(F.col("_n") > cap)
+    return coded.join(frequent.select("code"), "code", "left_anti")
+
+
+def _coded(index: DataFrame) -> DataFrame:
+    if "code" in index.columns:
+        return index
+    return index.select(seed_code(F.col("seed")).alias("code"), "contig_id", "start")
 
 
 def match_seeds_exact(seeds: DataFrame, index: DataFrame) -> DataFrame:
-    """Every (read seed, genome position) with equal seed."""
-    return seeds.join(index, "seed").select(*SEED_KEYS, "contig_id", "start")
+    """Every (read seed, genome position) with equal seed; ``index`` may be a coded lookup table."""
+    keyed = seeds.withColumn("code", seed_code(F.col("seed")))
+    return keyed.join(_coded(index), "code").select(*SEED_KEYS, "contig_id", "start")
 
 
 def seed_variants(seeds: DataFrame, seed_len: int = 22) -> DataFrame:
@@ -83,7 +99,8 @@ def match_seeds_one_mismatch(seeds: DataFrame, index: DataFrame, mismatches: int
         raise ValueError("seed mismatches must be 0 or 1")
     if mismatches == 0:
         return match_seeds_exact(seeds, index).withColumn("mismatches", F.lit(0))
-    return seed_variants(seeds, seed_len).join(index, "seed").select(*SEED_KEYS, "contig_id", "start", "mismatches")
+    variants = seed_variants(seeds, seed_len).withColumn("code", seed_code(F.col("seed")))
+    return variants.join(_coded(index), "code").select(*SEED_KEYS, "contig_id", "start", "mismatches")
 
 
 def select_seed_candidates(matches: DataFrame, effort: int | None = 15) -> DataFrame:

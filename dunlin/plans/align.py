@@ -26,7 +26,7 @@ from dunlin.operators import placement as pl
 from dunlin.operators import reads, sam_records, scoring, seeding
 from dunlin.operators.pairing import pair_mates_by_position
 from dunlin.options import AlignOptions
-from dunlin.session import cut_lineage
+from dunlin.session import cut_lineage, spread
 from dunlin.sources import fastq
 
 ALIGNMENT_COLUMNS = sam_records.RECORD_COLUMNS
@@ -81,7 +81,7 @@ def align_prepared(prepared_pairs: DataFrame, genome: idx.GenomeIndex, opts: Ali
     """Hits and pair placements (after one round of mate rescue) of prepared pairs."""
     opts.check()
     if checkpoint:
-        prepared_pairs = cut_lineage(prepared_pairs)
+        prepared_pairs = spread(cut_lineage(prepared_pairs), "r1_file", "pair_id")
     mates = reads.mates_of(prepared_pairs)
     hits = score_hits(mates, genome, opts, lookup)
     if checkpoint:

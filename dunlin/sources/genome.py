@@ -12,6 +12,8 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
+from dunlin.session import spread
+
 BLOCK = 4096
 BLANKS = r"[ \t\r]"
 
@@ -185,7 +187,9 @@ def tiles_from_lines(seq: DataFrame, stride: int, overlap: int) -> DataFrame:
     )
     t_min = F.greatest(F.lit(0).cast("long"), F.floor((F.col("offset") - overlap) / stride).cast("long"))
     t_max = F.floor((F.col("offset") + F.col("n") - 1) / stride).cast("long")
-    pieces = lines.select("contig_id", "offset", "n", "b", F.explode(F.sequence(t_min, t_max)).alias("tile"))
+    pieces = spread(lines, "contig_id", "offset").select(
+        "contig_id", "offset", "n", "b", F.explode(F.sequence(t_min, t_max)).alias("tile")
+    )
     lo = F.greatest(F.col("offset"), F.col("tile") * stride)
     hi = F.least(F.col("offset") + F.col("n"), F.col("tile") * stride + stride + overlap)
     pieces = pieces.select(
