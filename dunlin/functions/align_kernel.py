@@ -199,20 +199,32 @@ def _gapped_group(r, q, gw, L, b, g, min_score, p: Penalties):
     """
     n = r.shape[0]
     wd = 2 * b + 2 * g + 1
+    if wd > 1024:
+        raise ValueError("band too wide for the packed deletion trace")
     result = [(None, None, None)] * n
-    # Ungapped starts inside the band: if one scores at least -min_gap no gapped path can beat it.
-    best_u = np.full(n, NEG, np.int64)
-    best_k = np.zeros(n, np.int64)
-    order = [g + b] + [k for k in range(g, g + 2 * b + 1) if k != g + b]
-    for k in order:
-        sc = -_penalty(r, q, gw[:, k:k + L], p).sum(axis=1, dtype=np.int64)
+    # A perfect ungapped match on the seed diagonal scores 0, the best possible.
+    center = g + b
+    sc0 = -_penalty(r, q, gw[:, center:center + L], p).sum(axis=1, dtype=np.int64)
+    for row in np.nonzero(sc0 == 0)[0]:
+        result[row] = (0, center, [("M", L)])
+    todo = np.nonzero(sc0 != 0)[0]
+    if len(todo) == 0:
+        return result
+    # Other ungapped starts inside the band: if one scores at least -min_gap no gapped path can beat it.
+    best_u = sc0[todo]
+    best_k = np.full(len(todo), center, np.int64)
+    rt, qt, gt = r[todo], q[todo], gw[todo]
+    for k in range(g, g + 2 * b + 1):
+        if k == center:
+            continue
+        sc = -_penalty(rt, qt, gt[:, k:k + L], p).sum(axis=1, dtype=np.int64)
         better = sc > best_u
         best_u = np.where(better, sc, best_u)
         best_k = np.where(better, k, best_k)
     easy = best_u >= -p.min_gap
-    for row in np.nonzero(easy)[0]:
-        result[row] = (int(best_u[row]), int(best_k[row]), [("M", L)])
-    hard = np.nonzero(~easy)[0]
+    for j in np.nonzero(easy)[0]:
+        result[todo[j]] = (int(best_u[j]), int(best_k[j]), [("M", L)])
+    hard = todo[~easy]
     if len(hard) == 0:
         return result
     r, q, gw, ms = r[hard], q[hard], gw[hard], min_score[hard]
