@@ -157,3 +157,45 @@ def load_index(spark: SparkSession, path: str, seed_len: int = 22, stride: int =
         spark.read.parquet(os.path.join(path, "seed_index")),
         seed_len, stride, overlap,
     )
+
+
+def input_fingerprint(df: DataFrame, settings: dict) -> str:
+    """Hash of the files behind ``df`` (path, size, modification time) and ``settings``."""
+    import hashlib
+
+    spark = df.sparkSession
+    jvm = spark.sparkContext._jvm
+    conf = spark.sparkContext._jsc.hadoopConfiguration()
+    parts = [json.dumps(settings, sort_keys=True)]
+    for f in sorted(df.inputFiles()):
+        p = jvm.org.apache.hadoop.fs.Path(f)
+        st = p.getFileSystem(conf).getFileStatus(p)
+        parts.append(f"{f}|{st.getLen()}|{st.getModificationTime()}")
+    return hashlib.sha256("\n".join(parts).encode()).hexdigest()[:32]
+
+
+def load_or_build_index(reference_lines: DataFrame, folder: str, seed_len: int = 22, stride: int = 1000,
+                        overlap: int = 600) -> GenomeIndex:
+    """The saved index of this FASTA and geometry under ``folder``, built and saved on first use.
+
+    The index folder is named by ``input_fingerprint``: a changed FASTA file
+    or other settings give another folder, never a stale index.  An index
+    whose settings file is missing (an interrupted save) is rebuilt in a
+    fresh folder.
+    """
+    import uuid
+
+    from dunlin.session import path_exists
+
+    spark = reference_lines.sparkSession
+    settings = {"seed_len": seed_len, "stride": stride, "overlap": overlap}
+    key = input_fingerprint(reference_lines, settings)
+    done = os.path.join(folder, key, "ready")
+    if path_exists(spark, done):
+        target = spark.read.text(done).collect()[0][0]
+        return load_index(spark, target, seed_len, stride, overlap)
+    target = os.path.join(folder, key, uuid.uuid4().hex)
+    built = build_genome_index(reference_lines, seed_len, stride, overlap)
+    save_index(built, target)
+    spark.createDataFrame([(target,)], "path string").coalesce(1).write.mode("overwrite").text(done)
+    return load_index(spark, target, seed_len, stride, overlap)

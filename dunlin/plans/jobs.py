@@ -25,7 +25,7 @@ from dunlin.plans import read_qc as qc
 from dunlin.plans import sam_files, shards
 from dunlin.plans import sam_reports as rep
 from dunlin.plans import sheet_runs as runs
-from dunlin.session import cut_lineage, read_table
+from dunlin.session import cut_lineage, read_table, spread
 from dunlin.streaming import landing as stream
 from dunlin.sources import fastq, genome, sample_sheet
 
@@ -126,12 +126,13 @@ def contig_base_composition(spark, data_dir):
 
 
 def seed_index(spark, data_dir, seed_len=22, stride=1000, overlap=600):
-    tiles = genome.tile_reference_contigs(_t(spark, data_dir, "reference_lines"), stride, overlap)
-    return idx.build_seed_index(tiles, seed_len, stride)
+    """Seed index rows of the landed FASTA, from its saved index (built on first use)."""
+    return genome_index(spark, data_dir, AlignOptions(seed_len=seed_len, stride=stride, overlap=overlap)).seeds
 
 
 def build_seed_index(spark, data_dir):
-    return seed_index(spark, data_dir)
+    tiles = genome.tile_reference_contigs(_t(spark, data_dir, "reference_lines"))
+    return idx.build_seed_index(tiles)
 
 
 def cap_frequent_seeds(spark, data_dir, cap=1000):
@@ -244,8 +245,13 @@ def min_score_thresholds(spark, data_dir, func="L,-0.6,-0.6"):
 # ---- genome index and seed matching ---------------------------------------------------------------
 
 def genome_index(spark, data_dir, opts: AlignOptions = AlignOptions()):
-    """Build the index from the landed FASTA; tiles and contigs are checkpointed for reuse."""
-    return idx.build_genome_index(_t(spark, data_dir, "reference_lines"), opts.seed_len, opts.stride, opts.overlap)
+    """Load the saved index of the landed FASTA, building and saving it on first use."""
+    import os
+
+    from dunlin.session import checkpoint_dir
+
+    return idx.load_or_build_index(_t(spark, data_dir, "reference_lines"), os.path.join(checkpoint_dir(spark), "index"),
+                                   opts.seed_len, opts.stride, opts.overlap)
 
 
 def build_reference_index(spark, data_dir, out_dir=None):
@@ -254,7 +260,7 @@ def build_reference_index(spark, data_dir, out_dir=None):
     import os
     import uuid
 
-    g = genome_index(spark, data_dir)
+    g = idx.build_genome_index(_t(spark, data_dir, "reference_lines"))
     path = out_dir or os.path.join(checkpoint_dir(spark), f"index-{uuid.uuid4().hex}")
     idx.save_index(g, path)
     loaded = idx.load_index(spark, path)
@@ -277,31 +283,41 @@ def save_and_load_index(spark, data_dir, out_dir=None):
     return idx.load_index(spark, path).seeds.select("seed", "contig_id", "start")
 
 
+def _stage_inputs(spark, data_dir, opts: AlignOptions = AlignOptions()):
+    """Saved genome index and the prepared mates, materialised once for every stage reading them."""
+    mates = spread(cut_lineage(prepared_mates(spark, data_dir)), "r1_file", "pair_id", "mate")
+    return genome_index(spark, data_dir, opts), mates
+
+
 def match_seeds_exact(spark, data_dir):
-    return sd.match_seeds_exact(extract_read_seeds(spark, data_dir), seed_index(spark, data_dir))
+    g, mates = _stage_inputs(spark, data_dir)
+    return sd.match_seeds_exact(sd.extract_read_seeds(mates), g.seeds)
 
 
 def match_seeds_one_mismatch(spark, data_dir):
-    return sd.match_seeds_one_mismatch(extract_read_seeds(spark, data_dir), seed_index(spark, data_dir), 1)
+    g, mates = _stage_inputs(spark, data_dir)
+    return sd.match_seeds_one_mismatch(sd.extract_read_seeds(mates), g.seeds, 1)
+
+
+def _candidates(spark, data_dir, effort=15, cap=1000):
+    g, mates = _stage_inputs(spark, data_dir)
+    lookup = sd.lookup_index(g.seeds, cap)
+    cands = sd.select_seed_candidates(sd.match_seeds_exact(sd.extract_read_seeds(mates), lookup), effort)
+    return g, mates, cands
 
 
 def select_seed_candidates(spark, data_dir, effort=15, cap=1000):
-    lookup = sd.lookup_index(seed_index(spark, data_dir), cap)
-    return sd.select_seed_candidates(sd.match_seeds_exact(extract_read_seeds(spark, data_dir), lookup), effort)
+    return _candidates(spark, data_dir, effort, cap)[2]
 
 
 def score_ungapped_candidates(spark, data_dir):
-    opts = AlignOptions()
-    g = genome_index(spark, data_dir)
-    return sc.score_ungapped_candidates(select_seed_candidates(spark, data_dir), prepared_mates(spark, data_dir),
-                                        g.tiles, opts)
+    g, mates, cands = _candidates(spark, data_dir)
+    return sc.score_ungapped_candidates(cands, mates, g.tiles, AlignOptions())
 
 
 def score_gapped_candidates(spark, data_dir):
-    opts = AlignOptions()
-    g = genome_index(spark, data_dir)
-    return sc.score_gapped_candidates(select_seed_candidates(spark, data_dir), prepared_mates(spark, data_dir),
-                                      g.tiles, opts)
+    g, mates, cands = _candidates(spark, data_dir)
+    return sc.score_gapped_candidates(cands, mates, g.tiles, AlignOptions())
 
 
 def filter_min_score(spark, data_dir):
