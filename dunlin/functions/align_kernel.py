@@ -57,20 +57,27 @@ def _penalty(r: np.ndarray, q: np.ndarray, g: np.ndarray, p: Penalties) -> np.nd
     return np.where(g == 0, -NEG, pen)
 
 
-def md_string(read: bytes, ref: bytes, ops: list[tuple[str, int]], p_is_pen) -> tuple[str, int]:
-    """SAM MD string and edit distance of an alignment given as (op, length) runs."""
+def md_string(read: bytes, ref: bytes, ops: list[tuple[str, int]]) -> tuple[str, int]:
+    """SAM MD string and edit distance of an alignment given as (op, length) runs.
+
+    Mismatches and ambiguous bases (``N`` on either side) are edits; each
+    match run is compared in one NumPy step and only its edits are visited.
+    """
+    ra, ga = np.frombuffer(read, np.uint8), np.frombuffer(ref, np.uint8)
     out, run, nm, i, j = [], 0, 0, 0, 0
     for op, n in ops:
         if op == "M":
-            for _ in range(n):
-                if p_is_pen(read[i], ref[j]):
-                    out.append(f"{run}{chr(ref[j])}")
-                    run = 0
-                    nm += 1
-                else:
-                    run += 1
-                i += 1
-                j += 1
+            rs, gs = ra[i:i + n], ga[j:j + n]
+            bad = np.flatnonzero((rs == N_CODE) | (gs == N_CODE) | (rs != gs)).tolist()
+            last = 0
+            for x in bad:
+                out.append(f"{run + x - last}{chr(gs[x])}")
+                run = 0
+                last = x + 1
+            run += n - last
+            nm += len(bad)
+            i += n
+            j += n
         elif op == "I":
             i += n
             nm += n
@@ -83,10 +90,6 @@ def md_string(read: bytes, ref: bytes, ops: list[tuple[str, int]], p_is_pen) ->
     return "".join(out), nm
 
 
-def _is_pen(a: int, b: int) -> bool:
-    return a == N_CODE or b == N_CODE or a != b
-
-
 def score_ungapped(reads, quals, windows, p: Penalties = Penalties()):
     """Score each read laid without gaps on its window (same length).
 
@@ -186,7 +189,7 @@ def score_gapped(reads, quals, windows, lead, band, min_score, p: Penalties = Pe
                 ops = _merge(ops)
                 ref_len = sum(k for o, k in ops if o != "I")
                 ref = bytes(gw[row, off:off + ref_len])
-                md, nm = md_string(r[row].tobytes(), ref, ops, _is_pen)
+                md, nm = md_string(r[row].tobytes(), ref, ops)
                 out_off[i], out_rlen[i], out_cigar[i], out_md[i], out_nm[i] = off, ref_len, _cigar(ops), md, nm
     return out_score, out_off, out_rlen, out_cigar, out_md, out_nm
 
