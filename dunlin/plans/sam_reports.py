@@ -98,6 +98,49 @@ def approx_insert_size_quantiles(sam_lines: DataFrame, accuracy: int = 2000) ->
     return agg.select("run", "n", *[F.get("q", i).cast("long").alias(nm) for i, nm in enumerate(names)])
 
 
+# DuckDB SQL over ``sam_lines``: record fields of every distinct record line
+# of a run, the population the run reports below start from.
+SAM_RUN_RECORDS_SQL = """
+WITH rec AS (
+  SELECT DISTINCT split_part(file_name, '/', 2) AS run, line FROM sam_lines WHERE NOT starts_with(line, '@')
+)
+SELECT run, CAST(split_part(line, chr(9), 2) AS INTEGER) AS flag, nullif(split_part(line, chr(9), 3), '*') AS rname,
+       nullif(split_part(line, chr(9), 7), '*') AS rnext, CAST(split_part(line, chr(9), 9) AS BIGINT) AS tlen
+FROM rec
+"""
+
+# DuckDB SQL: flag classes per run.
+FLAG_SUMMARY_SQL = f"""
+WITH f AS ({SAM_RUN_RECORDS_SQL}), p AS (SELECT *, flag & 256 = 0 AS prim FROM f)
+SELECT run, count(*) AS records,
+       count(*) FILTER (WHERE NOT prim) AS secondary,
+       count(*) FILTER (WHERE prim) AS "primary",
+       count(*) FILTER (WHERE prim AND flag & 4 = 0) AS mapped,
+       count(*) FILTER (WHERE prim AND flag & 1 <> 0) AS paired,
+       count(*) FILTER (WHERE prim AND flag & 2 <> 0 AND flag & 4 = 0) AS proper,
+       count(*) FILTER (WHERE prim AND flag & 1 <> 0 AND flag & 4 = 0 AND flag & 8 = 0) AS both_mapped,
+       count(*) FILTER (WHERE prim AND flag & 1 <> 0 AND flag & 4 = 0 AND flag & 8 <> 0) AS singletons,
+       count(*) FILTER (WHERE prim AND flag & 1 <> 0 AND flag & 4 = 0 AND flag & 8 = 0
+                        AND rnext IS NOT NULL AND rnext <> '=') AS other_contig,
+       count(*) FILTER (WHERE prim AND flag & 64 <> 0) AS read1,
+       count(*) FILTER (WHERE prim AND flag & 128 <> 0) AS read2
+FROM p GROUP BY run
+"""
+
+# DuckDB SQL: fragment lengths of properly paired primary records per run.
+INSERT_SIZE_HISTOGRAM_SQL = f"""
+SELECT run, tlen, count(*) AS pairs FROM ({SAM_RUN_RECORDS_SQL})
+WHERE flag & 256 = 0 AND flag & 2 <> 0 AND flag & 4 = 0 AND tlen > 0 GROUP BY 1, 2
+"""
+
+# DuckDB SQL: pairs whose mates aligned to two contigs, counted through mate 1.
+DISCORDANT_CONTIG_PAIRS_SQL = f"""
+SELECT run, rname, rnext, count(*) AS pairs FROM ({SAM_RUN_RECORDS_SQL})
+WHERE flag & 256 = 0 AND flag & 1 <> 0 AND flag & 64 <> 0 AND flag & 4 = 0 AND flag & 8 = 0
+  AND rnext IS NOT NULL AND rnext <> '=' GROUP BY 1, 2, 3
+"""
+
+
 # DuckDB SQL over ``sam_lines``: MAPQ histogram of aligned primary records per
 # run, a record line repeated within a run counted once.
 MAPQ_HISTOGRAM_SQL = """

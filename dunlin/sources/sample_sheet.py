@@ -21,6 +21,17 @@ RESOLVED_COLUMNS = (
 )
 
 
+# DuckDB SQL over ``sample_sheet``: the effective settings of every lane.
+RESOLVED_SHEET_SQL = """
+SELECT r1_file, entry_id, r2_file, lower(trim(sample)) AS sample, library, read_group_id, rg_fields,
+       coalesce(lower(trim(quality_encoding)), 'phred33') AS quality_encoding,
+       CAST(coalesce(trim5, 0) AS INTEGER) AS trim5, CAST(coalesce(trim3, 0) AS INTEGER) AS trim3
+FROM (SELECT *, row_number() OVER (PARTITION BY r1_file ORDER BY submitted_at DESC, entry_id DESC) AS rk
+      FROM sample_sheet)
+WHERE rk = 1
+"""
+
+
 def _latest_first() -> Window:
     return Window.partitionBy("r1_file").orderBy(F.col("submitted_at").desc(), F.col("entry_id").desc())
 

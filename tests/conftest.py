@@ -79,4 +79,20 @@ def assert_frames_equal(got: pd.DataFrame, want: pd.DataFrame, keys) -> None:
         elif pd.api.types.is_datetime64_any_dtype(a) or pd.api.types.is_datetime64_any_dtype(b):
             assert (pd.to_datetime(a).values == pd.to_datetime(b).values).all(), c
         else:
-            assert a.astype(object).where(a.notna(), None).tolist() == b.astype(object).where(b.notna(), None).tolist(), c
+            assert [_plain(x) for x in a] == [_plain(x) for x in b], c
+
+
+def _plain(x):
+    """A cell as a comparable Python value: arrays as tuples, missing values as None."""
+    if x is None:
+        return None
+    if hasattr(x, "tolist") and not isinstance(x, str):
+        return tuple(x.tolist())
+    if isinstance(x, (list, tuple)):
+        return tuple(x)
+    try:
+        if pd.isna(x):
+            return None
+    except (TypeError, ValueError):
+        pass
+    return x
