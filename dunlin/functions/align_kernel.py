@@ -179,12 +179,33 @@ def score_gapped(reads, quals, windows, lead, band, min_score, p: Penalties = Pe
                 seg = w[src:src + width - dst]
                 gw[row, dst:dst + len(seg)] = np.frombuffer(seg, np.uint8)
             res = _gapped_group(r, q, gw, L, b, g, np.asarray([min_score[i] for i in idx], np.int64), p)
+            plain = [row for row, (sc, off, ops) in enumerate(res) if ops is not None and len(ops) == 1]
+            if plain:
+                # Ungapped results of the group: MD and NM from one batched comparison.
+                rows = np.asarray(plain)
+                offs = np.asarray([res[row][1] for row in plain])
+                ref = gw[rows[:, None], offs[:, None] + np.arange(L)]
+                rr = r[rows]
+                bad = (rr == N_CODE) | (ref == N_CODE) | (rr != ref)
+                nms = bad.sum(axis=1).tolist()
+                where_r, where_c = np.nonzero(bad)
+                cuts = np.searchsorted(where_r, np.arange(len(plain) + 1))
+                cols = where_c.tolist()
+                for j, row in enumerate(plain):
+                    i = idx[row]
+                    parts, last = [], 0
+                    for x in cols[cuts[j]:cuts[j + 1]]:
+                        parts.append(f"{x - last}{chr(ref[j, x])}")
+                        last = x + 1
+                    parts.append(str(L - last))
+                    out_score[i], out_off[i], out_rlen[i] = res[row][0], res[row][1], L
+                    out_cigar[i], out_md[i], out_nm[i] = f"{L}M", "".join(parts), nms[j]
             for row, i in enumerate(idx):
                 sc, off, ops = res[row]
                 if sc is None:
                     continue
                 out_score[i] = sc
-                if ops is None:
+                if ops is None or len(ops) == 1:
                     continue
                 ops = _merge(ops)
                 ref_len = sum(k for o, k in ops if o != "I")
@@ -244,42 +265,68 @@ def _gapped_group(r, q, gw, L, b, g, min_score, p: Penalties):
     oi, ei = p.read_open + p.read_extend, p.read_extend
     od, ed = p.ref_open, p.ref_extend
     low = NEG // 2
+    # Cell values only fall as the read advances (penalties are never
+    # negative), so a row whose best cell is below its minimum score can
+    # never pass: it leaves the programme early.  Traceback arrays keep the
+    # original row numbers; ``alive`` maps the working rows to them.
+    alive = np.arange(m)
     for i in range(L):
+        full = len(alive) == m
         pen = _penalty(r[:, i:i + 1], q[:, i:i + 1], gw[:, i:i + wd], p).astype(i32)
         if i == 0:
             prev = M
         else:
-            stacked = np.stack([M, I, D])
-            choice = stacked.argmax(axis=0)
-            m_from[i] = choice
-            prev = np.take_along_axis(stacked, choice[None], 0)[0]
+            # Best predecessor state, ties to M, then I (the order of a first-wins argmax).
+            prev = np.maximum(M, I)
+            choice = (I > M).astype(np.uint8)
+            choice[D > prev] = 2
+            if full:
+                m_from[i] = choice
+            else:
+                m_from[i, alive] = choice
+            prev = np.maximum(prev, D)
         M_new = np.where((prev > low) & (pen < -low), prev - pen, i32(NEG))
-        I_new = np.full((m, wd), NEG, i32)
+        I_new = np.full(M.shape, NEG, i32)
         if i >= 1:
             open_i = M[:, 1:] - oi
             ext_i = I[:, 1:] - ei
             I_new[:, :-1] = np.maximum(open_i, ext_i)
-            i_ext[i, :, :-1] = ext_i > open_i
+            if full:
+                i_ext[i, :, :-1] = ext_i > open_i
+            else:
+                i_ext[i, alive, :-1] = ext_i > open_i
             I_new = np.where(I_new > low, I_new, i32(NEG))
         enc = (M_new + ed * ks) * 1024 + ks
         cm = np.maximum.accumulate(enc, axis=1)
-        shifted = np.concatenate([np.full((m, 1), NEG * 1024, i32), cm[:, :-1]], axis=1)
+        shifted = np.concatenate([np.full((len(alive), 1), NEG * 1024, i32), cm[:, :-1]], axis=1)
         val = shifted // 1024
-        d_src[i + 1] = (shifted - val * 1024).astype(np.int16)
+        src = (shifted - val * 1024).astype(np.int16)
+        if full:
+            d_src[i + 1] = src
+        else:
+            d_src[i + 1, alive] = src
         D_new = np.where(val > low, val - ed * ks - od, i32(NEG))
         M, I, D = M_new, I_new, D_new
+        if i % 4 == 3 and i < L - 1:
+            top = np.maximum(np.maximum(M.max(axis=1), I.max(axis=1)), D.max(axis=1))
+            keep = top >= ms
+            if not keep.all():
+                alive, M, I, D = alive[keep], M[keep], I[keep], D[keep]
+                r, q, gw, ms = r[keep], q[keep], gw[keep], ms[keep]
+                if len(alive) == 0:
+                    return result
     final = M.max(axis=1)
     kend = M.argmax(axis=1)
-    for x in range(m):
-        sc = int(final[x])
+    for j, x in enumerate(alive.tolist()):
+        sc = int(final[j])
         row = hard[x]
         if sc <= low:
             continue
-        if sc < ms[x]:
+        if sc < ms[j]:
             result[row] = (sc, None, None)
             continue
         ops = []
-        i, k, state = L, int(kend[x]), 0
+        i, k, state = L, int(kend[j]), 0
         while i > 0:
             if state == 0:
                 ops.append(("M", 1))
