@@ -175,13 +175,13 @@ def input_fingerprint(df: DataFrame, settings: dict) -> str:
 
 
 def load_or_build_index(reference_lines: DataFrame, folder: str, seed_len: int = 22, stride: int = 1000,
-                        overlap: int = 600) -> GenomeIndex:
+                        overlap: int = 600, rebuild: bool = False) -> GenomeIndex:
     """The saved index of this FASTA and geometry under ``folder``, built and saved on first use.
 
     The index folder is named by ``input_fingerprint``: a changed FASTA file
     or other settings give another folder, never a stale index.  An index
     whose settings file is missing (an interrupted save) is rebuilt in a
-    fresh folder.
+    fresh folder.  ``rebuild`` builds a new index even when one is saved.
     """
     import uuid
 
@@ -191,7 +191,7 @@ def load_or_build_index(reference_lines: DataFrame, folder: str, seed_len: int =
     settings = {"seed_len": seed_len, "stride": stride, "overlap": overlap}
     key = input_fingerprint(reference_lines, settings)
     done = os.path.join(folder, key, "ready")
-    if path_exists(spark, done):
+    if not rebuild and path_exists(spark, done):
         target = spark.read.text(done).collect()[0][0]
         return load_index(spark, target, seed_len, stride, overlap)
     target = os.path.join(folder, key, uuid.uuid4().hex)

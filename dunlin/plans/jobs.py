@@ -244,26 +244,26 @@ def min_score_thresholds(spark, data_dir, func="L,-0.6,-0.6"):
 
 # ---- genome index and seed matching ---------------------------------------------------------------
 
-def genome_index(spark, data_dir, opts: AlignOptions = AlignOptions()):
+def genome_index(spark, data_dir, opts: AlignOptions = AlignOptions(), rebuild: bool = False):
     """Load the saved index of the landed FASTA, building and saving it on first use."""
     import os
 
     from dunlin.session import checkpoint_dir
 
     return idx.load_or_build_index(_t(spark, data_dir, "reference_lines"), os.path.join(checkpoint_dir(spark), "index"),
-                                   opts.seed_len, opts.stride, opts.overlap)
+                                   opts.seed_len, opts.stride, opts.overlap, rebuild=rebuild)
 
 
 def build_reference_index(spark, data_dir, out_dir=None):
-    """Build and save the index; returns per-contig tile and seed counts of the saved tables."""
-    from dunlin.session import checkpoint_dir
-    import os
-    import uuid
-
-    g = idx.build_genome_index(_t(spark, data_dir, "reference_lines"))
-    path = out_dir or os.path.join(checkpoint_dir(spark), f"index-{uuid.uuid4().hex}")
-    idx.save_index(g, path)
-    loaded = idx.load_index(spark, path)
+    """Build and save the index alignment jobs load; per-contig tile and seed counts of the saved tables.
+
+    Without ``out_dir`` the index goes where ``genome_index`` looks for it.
+    """
+    if out_dir is None:
+        loaded = genome_index(spark, data_dir, rebuild=True)
+    else:
+        idx.save_index(idx.build_genome_index(_t(spark, data_dir, "reference_lines")), out_dir)
+        loaded = idx.load_index(spark, out_dir)
     tiles = loaded.tiles.groupBy("contig_id").agg(F.count(F.lit(1)).alias("tiles"))
     seeds = loaded.seeds.groupBy("contig_id").agg(F.count(F.lit(1)).alias("seeds"))
     return loaded.contigs.select("contig_id", "rname", "length").join(tiles, "contig_id", "left").join(
