@@ -13,6 +13,38 @@ from pyspark.sql import functions as F
 CYCLE_KEYS = ("r1_file", "mate", "cycle")
 
 
+def base_composition_sql(validated_records_sql: str, resolved_sheet_sql: str) -> str:
+    """DuckDB SQL of ``base_composition_by_cycle`` over the landed tables.
+
+    Built from the SQL statements of record validation and of the resolved
+    sheet: positional pairs of valid records, mates of lanes with a known
+    encoding, bases counted per cycle with case ignored.
+    """
+    return f"""
+WITH ok AS (SELECT * FROM ({validated_records_sql}) WHERE error IS NULL),
+lanes AS (SELECT * FROM ({resolved_sheet_sql}) WHERE quality_encoding IN ('phred33', 'phred64', 'solexa')),
+pairs AS (
+  SELECT a.file_name AS r1_file, a.seq AS s1, b.seq AS s2
+  FROM ok a JOIN ok b ON b.file_name = regexp_replace(a.file_name, '_R1_', '_R2_') AND b.record_no = a.record_no
+  WHERE strpos(a.file_name, '_R1_') > 0
+),
+m AS (
+  SELECT r1_file, 1 AS mate, s1 AS seq FROM pairs JOIN lanes USING (r1_file)
+  UNION ALL
+  SELECT r1_file, 2 AS mate, s2 AS seq FROM pairs JOIN lanes USING (r1_file)
+),
+c AS (
+  SELECT r1_file, mate, i + 1 AS cycle, upper(substr(seq, i + 1, 1)) AS ch
+  FROM (SELECT r1_file, mate, seq, unnest(range(length(seq))) AS i FROM m)
+)
+SELECT r1_file, CAST(mate AS INTEGER) AS mate, CAST(cycle AS INTEGER) AS cycle,
+       count(*) FILTER (WHERE ch = 'A') AS a, count(*) FILTER (WHERE ch = 'C') AS c,
+       count(*) FILTER (WHERE ch = 'G') AS g, count(*) FILTER (WHERE ch = 'T') AS t,
+       count(*) FILTER (WHERE ch NOT IN ('A', 'C', 'G', 'T')) AS n
+FROM c GROUP BY 1, 2, 3
+"""
+
+
 def _cycles(mates: DataFrame, text: str) -> DataFrame:
     """One row per character of ``text``: lane, mate, 1-based cycle and the character."""
     return mates.filter(F.length(text) > 0).select(
