@@ -14,6 +14,7 @@ import os
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from dunlin.operators.seeding import seed_code
 from dunlin.session import cut_lineage, spread
 from dunlin.sources.genome import (
     genome_lines,
@@ -134,7 +135,13 @@ def save_index(index: GenomeIndex, path: str, mode: str = "errorifexists") -> No
     """
     index.contigs.write.mode(mode).parquet(os.path.join(path, "contigs"))
     index.tiles.repartition("contig_id").write.mode(mode).parquet(os.path.join(path, "tiles"))
-    index.seeds.write.mode(mode).parquet(os.path.join(path, "seed_index"))
+    # Each row carries its seed's packed code and occurrence count, so a
+    # lookup with any frequency cap is a filter, not a count per run.
+    coded = index.seeds.withColumn("code", seed_code(F.col("seed")))
+    counts = coded.groupBy("code").agg(F.count(F.lit(1)).alias("occurrences"))
+    coded.join(counts, "code").select("seed", "contig_id", "start", "code", "occurrences").write.mode(mode).parquet(
+        os.path.join(path, "seed_index")
+    )
     spark = index.seeds.sparkSession
     spark.createDataFrame([(json.dumps(index.settings),)], "settings string").coalesce(1).write.mode(mode).text(
         os.path.join(path, "settings")

@@ -62,6 +62,10 @@ def seed_code(seed: F.Column) -> F.Column:
 
 def lookup_index(seed_index: DataFrame, cap: int | None) -> DataFrame:
     """Index rows usable for lookup, keyed by ``code``: seeds at no more than ``cap`` positions (all when None)."""
+    if "occurrences" in seed_index.columns:
+        # A saved index carries codes and counts: the cap is a filter.
+        kept = seed_index if cap is None else seed_index.filter(F.col("occurrences") <= cap)
+        return kept.select("code", "contig_id", "start")
     coded = seed_index.select(seed_code(F.col("seed")).alias("code"), "contig_id", "start")
     if cap is None:
         return coded
@@ -71,7 +75,7 @@ def lookup_index(seed_index: DataFrame, cap: int | None) -> DataFrame:
 
 def _coded(index: DataFrame) -> DataFrame:
     if "code" in index.columns:
-        return index
+        return index.select("code", "contig_id", "start")
     return index.select(seed_code(F.col("seed")).alias("code"), "contig_id", "start")
 
 

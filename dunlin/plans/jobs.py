@@ -127,7 +127,8 @@ def contig_base_composition(spark, data_dir):
 
 def seed_index(spark, data_dir, seed_len=22, stride=1000, overlap=600):
     """Seed index rows of the landed FASTA, from its saved index (built on first use)."""
-    return genome_index(spark, data_dir, AlignOptions(seed_len=seed_len, stride=stride, overlap=overlap)).seeds
+    g = genome_index(spark, data_dir, AlignOptions(seed_len=seed_len, stride=stride, overlap=overlap))
+    return g.seeds.select("seed", "contig_id", "start")
 
 
 def build_seed_index(spark, data_dir):
