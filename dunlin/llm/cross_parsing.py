@@ -38,18 +38,12 @@ def language_samples(labelled: DataFrame, text: str = "text", lang: str = "lang"
     about ``SAMPLE_ROWS`` of them, and each gives a run of ``SAMPLE_CHARS``
     characters from a place that the hash picks.
     """
-    rows = labelled.where(F.col(text).isNotNull() & F.col(lang).isNotNull()).select(
-        F.col(lang).alias("lang"), F.col(text).alias("text"), F.xxhash64(F.col(doc), F.lit(seed)).alias("h")
-    )
-    counts = rows.groupBy("lang").count()
+    rows = labelled.where(F.col(text).isNotNull() & F.col(lang).isNotNull()).withColumn("h", F.xxhash64(F.col(doc), F.lit(seed)))
+    start = 1 + F.pmod(F.col("h"), F.greatest(F.length(text) - SAMPLE_CHARS, F.lit(1)))
+    rows = rows.select(F.col(lang).alias("lang"), "h", F.substr(F.col(text), start.cast("int"), F.lit(SAMPLE_CHARS)).alias("run"))
     rate = F.lit(float(SAMPLE_ROWS)) / F.col("count")
-    start = 1 + F.pmod(F.col("h"), F.greatest(F.length("text") - SAMPLE_CHARS, F.lit(1)))
-    runs = (
-        rows.join(counts, "lang")
-        .where(F.shiftrightunsigned("h", 11) / F.lit(float(2**53)) < rate)
-        .select("lang", "h", F.substr("text", start.cast("int"), F.lit(SAMPLE_CHARS)).alias("run"))
-        .collect()
-    )
+    counts = rows.groupBy("lang").count()
+    runs = rows.join(counts, "lang").where(F.shiftrightunsigned("h", 11) / F.lit(float(2**53)) < rate).collect()
     samples: dict[str, list] = {}
     for r in sorted(runs, key=lambda r: (r["lang"], r["h"], r["run"])):
         samples.setdefault(r["lang"], []).append(r["run"])
