@@ -18,6 +18,7 @@ import pandas as pd
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from dunlin.llm.words import slices
 from dunlin.session import read_table
 
 TERM = re.compile(r"\w+")
@@ -164,7 +165,7 @@ def find_items(
         def search(batches):
             known: ItemIndex = index.value
             step = known.longest
-            for rows in batches:
+            for rows in (part for batch in batches for part in slices(batch, "text")):
                 split = [terms(t) for t in rows["text"]]
                 # Passages are numbered through the batch; a word lies in the one that starts at its step and the one before.
                 spans = np.array([max(1, -(-len(words) // step)) for words in split], np.int64)

@@ -60,3 +60,16 @@ def shingle_set(text: str | None) -> np.ndarray:
     for k in range(n):
         total += h[k : len(h) - n + 1 + k] * _PLACES[k]
     return np.unique(_mixed(total))
+
+
+def slices(rows, column: str, characters: int = 4_000_000):
+    """Parts of a pandas frame whose texts in ``column`` have about so many characters together.
+
+    Keeps what a task derives from an Arrow batch small when texts are long;
+    a text longer than that is a part of its own.
+    """
+    lengths = rows[column].str.len().fillna(0).to_numpy()
+    part = (np.cumsum(lengths) // characters).astype(np.int64)
+    for at in np.split(np.arange(len(rows)), np.flatnonzero(np.diff(part)) + 1):
+        if len(at):
+            yield rows.iloc[at]
