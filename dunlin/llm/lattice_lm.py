@@ -33,8 +33,8 @@ BYTE_SHARE = 1e-3
 REFITS = 2
 #: Classes with scores of their own: the most frequent; all others share one more.
 CLASSES = 7
-#: Most frequent words whose figures every task holds; figures of the others come by a join.
-FREQUENT_WORDS = 200_000
+#: Most of the frequent words whose figures every task holds; figures of the others come by a join.
+FREQUENT_WORDS = 150_000
 #: Entries of a lattice worked on at once.
 CELLS = 1_000_000
 
@@ -160,8 +160,9 @@ def count_words(docs: DataFrame, classes: int) -> DataFrame:
             seen = [Counter() for _ in range(classes + 1)]
             for text, k in zip(rows["text"], rows["class"]):
                 seen[int(k)].update(split_words(text))
-            words = list(set().union(*seen))
-            yield pd.DataFrame({"word": words} | {n: [c[w] for w in words] for n, c in zip(names, seen)})
+            for k, held in enumerate(seen):
+                if held:
+                    yield pd.DataFrame({"word": list(held)} | {n: list(held.values()) if i == k else 0 for i, n in enumerate(names)})
 
     slim = docs.select("text", F.coalesce("class", F.lit(classes)).alias("class"))
     counted = slim.mapInPandas(count, "word binary, " + ", ".join(f"{n} long" for n in names))
@@ -187,7 +188,8 @@ def fit_pieces(words: DataFrame, classes: int, pieces: list[bytes], refits: int
             yield pd.DataFrame({"piece": np.arange(len(total))} | {f"n{k}": total[:, k] for k in range(classes)})
 
         schema = "piece long, " + ", ".join(f"n{k} double" for k in range(classes))
-        sums = words.mapInPandas(expect, schema).groupBy("piece").agg(*[F.sum(f"n{k}").alias(f"n{k}") for k in range(classes)])
+        learnt = words.where(sum([F.col(f"n{k}") for k in range(1, classes)], F.col("n0")) > 0)
+        sums = learnt.mapInPandas(expect, schema).groupBy("piece").agg(*[F.sum(f"n{k}").alias(f"n{k}") for k in range(classes)])
         found = sums.where(F.col("piece") < len(pieces)).toPandas()
         n = np.zeros((len(pieces), classes))
         n[found["piece"].to_numpy(np.int64)] = found.drop(columns="piece").to_numpy()
@@ -249,7 +251,11 @@ def score_texts(docs: DataFrame, learn, pieces: list[bytes], text: str = "text",
             yield pd.DataFrame({"word": rows["word"]} | dict(zip(figures, columns)))
 
     judged = cut_lineage(words.mapInPandas(judge, "word binary, " + ", ".join(f"{c} double" for c in figures)))
-    top = judged.sort(F.desc("known"), "word").limit(FREQUENT_WORDS).toPandas()
+    # Quarter octaves of the counts, from the top, until the next would hold too many words.
+    octaves = judged.where("known > 0").groupBy(F.floor(4 * F.log2("known")).alias("octave")).count().sort(F.desc("octave")).collect()
+    held = np.cumsum([r["count"] for r in octaves])
+    least = min((r["octave"] for r, n in zip(octaves, held) if n <= FREQUENT_WORDS), default=2**62)
+    top = judged.where(F.col("known") > 0).where(F.floor(4 * F.log2("known")) >= least).toPandas()
     table = top[figures].to_numpy(float).reshape(len(top), len(figures))
     table[:, 0] = table[:, 0] > 0
     frequent = context.broadcast(({bytes(w): i for i, w in enumerate(top["word"])}, table))
@@ -258,7 +264,7 @@ def score_texts(docs: DataFrame, learn, pieces: list[bytes], text: str = "text",
     def gather(batches):
         places, table = frequent.value
         for rows in (part for batch in batches for part in slices(batch, "text")):
-            done, rare = [], []
+            done, rare_docs, rare_words, rare_times = [], [], [], []
             for doc_id, text, key in zip(rows["doc_id"], rows["text"], rows["key"]):
                 bag = Counter(split_words(text))
                 at = np.fromiter((places.get(w, -1) for w in bag), np.int64, len(bag))
@@ -266,10 +272,15 @@ def score_texts(docs: DataFrame, learn, pieces: list[bytes], text: str = "text",
                 held = at >= 0
                 done.append((doc_id, key, None, 1, int(times.sum()) + 1, *(times[held] @ table[at[held]] + end)))
                 if not held.all():
-                    rare += [(doc_id, key, w, n, 0, *nothing) for w, n in bag.items() if w not in places]
-            yield pd.DataFrame(done + rare, columns=["doc_id", "key", "word", "n", "n_tokens", *figures])
+                    rare_docs.append((doc_id, key, len(bag) - int(held.sum())))
+                    rare_words += [w for w, i in zip(bag, at.tolist()) if i < 0]
+                    rare_times.append(times[~held])
+            yield pd.DataFrame(done, columns=["doc_id", "key", "word", "n", "n_tokens", *figures])
+            if rare_docs:
+                docs_of, keys_of, each = zip(*rare_docs)
+                rare = {"doc_id": pd.Series(docs_of).repeat(each).to_numpy(), "key": np.repeat(keys_of, each), "word": rare_words}
+                yield pd.DataFrame(rare | {"n": np.concatenate(rare_times), "n_tokens": 0} | dict.fromkeys(figures, 0.0))
 
-    nothing = (0.0,) * len(figures)
     id_kind = docs.schema[doc].dataType.simpleString()
     parts = cut_lineage(
         marked.select("doc_id", "text", F.xxhash64("text").alias("key")).mapInPandas(
