@@ -38,8 +38,8 @@ class AlignOptions:
     def check(self) -> None:
         if self.seed_mismatches not in (0, 1):
             raise ValueError("seed mismatches must be 0 or 1")
-        if self.seed_len < 1 or self.seed_len > 32:
-            raise ValueError("seed length must lie in 1..32")
+        if self.seed_len < 1 or self.seed_len > 31:
+            raise ValueError("seed length must lie in 1..31")
         if self.overlap < self.seed_len - 1:
             raise ValueError("tile overlap must hold a whole seed")
         if self.max_frag > self.overlap:

@@ -336,47 +336,47 @@ def resolve_mate_pairs(spark, data_dir):
     return pl.resolve_mate_pairs(hits).select(*pl.PLACEMENT_COLUMNS)
 
 
-def _gapped_run(spark, data_dir, opts=AlignOptions()):
-    run, g = _run(spark, data_dir, opts)
-    return run, g
-
-
 def rescue_unaligned_mates(spark, data_dir):
-    opts = AlignOptions(rescue=False)
+    opts = AlignOptions(gapped=False, rescue=False)
     run, g = _run(spark, data_dir, opts)
     res = pl.rescue_unaligned_mates(run.placements, run.hits, run.mates, g.tiles, opts)
     return res.select("r1_file", "pair_id", "anchor_mate", "contig_id", "anchor_start", "anchor_reverse", "start",
                       "score", "cigar", "md")
 
 
+#: Placements of the seeds' own diagonals, without gaps or mate rescue.
+UNGAPPED = AlignOptions(gapped=False, rescue=False)
+
+
 def compute_mapping_quality(spark, data_dir):
-    run, _ = _run(spark, data_dir)
+    run, _ = _run(spark, data_dir, UNGAPPED)
     return pl.compute_mapping_quality(run.placements)
 
 
 def report_best_placement(spark, data_dir):
-    run, _ = _run(spark, data_dir)
+    run, _ = _run(spark, data_dir, UNGAPPED)
     return pl.report_placements(run.placements, 1).select(*pl.REPORT_COLUMNS)
 
 
 def report_top_k_placements(spark, data_dir, k=3):
-    run, _ = _run(spark, data_dir, AlignOptions(effort=max(15, k)))
+    run, _ = _run(spark, data_dir, UNGAPPED.with_(effort=max(15, k)))
     return pl.report_placements(run.placements, k).select(*pl.REPORT_COLUMNS)
 
 
 def report_all_placements(spark, data_dir):
-    run, _ = _run(spark, data_dir, AlignOptions(effort=None, seed_cap=None))
+    run, _ = _run(spark, data_dir, UNGAPPED.with_(effort=None, seed_cap=None))
     return pl.report_placements(run.placements, None).select(*pl.REPORT_COLUMNS)
 
 
 def build_sam_records(spark, data_dir):
-    run, _ = _run(spark, data_dir)
+    run, _ = _run(spark, data_dir, UNGAPPED)
     return run.records.select(*sr.RECORD_COLUMNS)
 
 
 def align_read_pairs(spark, data_dir):
     """The flagship: every prepared pair of every sheet lane aligned, one record per mate."""
-    return build_sam_records(spark, data_dir)
+    run, _ = _run(spark, data_dir)
+    return run.records.select(*sr.RECORD_COLUMNS)
 
 
 def restore_input_order(spark, data_dir):

@@ -136,7 +136,7 @@ def test_rows_do_not_depend_on_partitioning(spark, genome, prepared, records):
 
 
 def test_rescue_until_stable_converges(genome, prepared):
-    placements, rounds = it.rescue_until_stable(prepared, genome, max_rounds=5)
+    placements, rounds = it.rescue_until_stable(prepared, genome)
     assert 1 <= rounds <= 5
     cp = placements.filter(F.col("pair_class") == "CP").select("pair_id").distinct().count()
     assert cp >= 4
