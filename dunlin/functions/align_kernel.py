@@ -134,7 +134,8 @@ def _merge(ops):
     return out
 
 
-def score_gapped(reads, quals, windows, lead, band, min_score, p: Penalties = Penalties(), drift=None):
+def score_gapped(reads, quals, windows, lead, band, min_score, p: Penalties = Penalties(), drift=None,
+                 start_max=None, end_min=None):
     """Best end-to-end alignment with gaps, its start inside a band around the diagonal.
 
     For row ``x`` with read length ``L``, start half-width ``s = band[x]``
@@ -144,7 +145,9 @@ def score_gapped(reads, quals, windows, lead, band, min_score, p: Penalties = Pe
     window was clipped at the contig start).  Starts lie in
     ``[diag - s, diag + s]`` and the path drifts at most ``g`` further; ``g``
     is the longest gap the minimum score allows.  Rows scoring below
-    ``min_score[x]`` get their score but no traceback.
+    ``min_score[x]`` get their score but no traceback.  ``start_max`` and
+    ``end_min`` limit where an alignment may start and end, counted from
+    ``diag - s - g``.
 
     Returns ``score`` (None when no alignment fits the contig), ``offset``
     (start minus ``diag - s - g``), ``ref_len``, ``cigar``, ``md``, ``nm``.
@@ -166,7 +169,7 @@ def score_gapped(reads, quals, windows, lead, band, min_score, p: Penalties = Pe
             continue
         wd = 2 * b + 2 * g + 1
         width = L + wd - 1
-        chunk = max(8, int(3e7 // max(1, L * wd)))
+        chunk = max(1, int(3e7 // (L * wd)))
         for c0 in range(0, len(idx_all), chunk):
             idx = idx_all[c0:c0 + chunk]
             r = _stack([reads[i] for i in idx], L)
@@ -178,7 +181,9 @@ def score_gapped(reads, quals, windows, lead, band, min_score, p: Penalties = Pe
                 src, dst = max(0, int(lead[i])), max(0, -int(lead[i]))
                 seg = w[src:src + width - dst]
                 gw[row, dst:dst + len(seg)] = np.frombuffer(seg, np.uint8)
-            res = _gapped_group(r, q, gw, L, b, g, np.asarray([min_score[i] for i in idx], np.int64), p)
+            last_start = np.full(len(idx), width) if start_max is None else np.asarray(start_max)[idx]
+            first_end = np.zeros(len(idx), np.int64) if end_min is None else np.asarray(end_min)[idx]
+            res = _gapped_group(r, q, gw, L, b, g, np.asarray([min_score[i] for i in idx], np.int64), p, last_start, first_end)
             plain = [row for row, (sc, off, ops) in enumerate(res) if ops is not None and len(ops) == 1]
             if plain:
                 # Ungapped results of the group: MD and NM from one batched comparison.
@@ -215,20 +220,17 @@ def score_gapped(reads, quals, windows, lead, band, min_score, p: Penalties = Pe
     return out_score, out_off, out_rlen, out_cigar, out_md, out_nm
 
 
-def _gapped_group(r, q, gw, L, b, g, min_score, p: Penalties):
-    """Rows of equal length, start band ``b`` and drift ``g``; (score, window offset of start, ops) per row.
+def _gapped_group(r, q, gw, L, b, g, min_score, p: Penalties, last_start, first_end):
+    """Rows of equal length, start band ``b`` and drift ``g``; (score, window offset of start, ops) per row."""
+    result = [(None, None, None)] * r.shape[0]
+
+    def laid_at(k, rows):
+        score = -_penalty(r[rows], q[rows], gw[rows, k:k + L], p).sum(axis=1, dtype=np.int64)
+        return np.where((k <= last_start[rows]) & (k + L >= first_end[rows]), score, NEG)
 
-    Scores stay far inside int32 (``NEG`` marks impossible cells), so the
-    dynamic programme runs on 32-bit arrays.
-    """
-    n = r.shape[0]
-    wd = 2 * b + 2 * g + 1
-    if wd > 1024:
-        raise ValueError("band too wide for the packed deletion trace")
-    result = [(None, None, None)] * n
     # A perfect ungapped match on the seed diagonal scores 0, the best possible.
     center = g + b
-    sc0 = -_penalty(r, q, gw[:, center:center + L], p).sum(axis=1, dtype=np.int64)
+    sc0 = laid_at(center, slice(None))
     for row in np.nonzero(sc0 == 0)[0]:
         result[row] = (0, center, [("M", L)])
     todo = np.nonzero(sc0 != 0)[0]
@@ -237,11 +239,10 @@ def _gapped_group(r, q, gw, L, b, g, min_score, p: Penalties):
     # Other ungapped starts inside the band: if one scores at least -min_gap no gapped path can beat it.
     best_u = sc0[todo]
     best_k = np.full(len(todo), center, np.int64)
-    rt, qt, gt = r[todo], q[todo], gw[todo]
     for k in range(g, g + 2 * b + 1):
         if k == center:
             continue
-        sc = -_penalty(rt, qt, gt[:, k:k + L], p).sum(axis=1, dtype=np.int64)
+        sc = laid_at(k, todo)
         better = sc > best_u
         best_u = np.where(better, sc, best_u)
         best_k = np.where(better, k, best_k)
@@ -249,19 +250,42 @@ def _gapped_group(r, q, gw, L, b, g, min_score, p: Penalties):
     for j in np.nonzero(easy)[0]:
         result[todo[j]] = (int(best_u[j]), int(best_k[j]), [("M", L)])
     hard = todo[~easy]
-    if len(hard) == 0:
-        return result
-    r, q, gw, ms = r[hard], q[hard], gw[hard], min_score[hard]
-    m = len(hard)
+    # Gaps that cost more than the best ungapped score are not worth a wider band.
+    worth = -(best_u[~easy] + min(p.read_open, p.ref_open)) // max(1, min(p.read_extend, p.ref_extend)) + 1
+    reach = np.minimum(g, -(-worth // 16) * 16)
+    for n in np.unique(reach).tolist():
+        rows = hard[reach == n]
+        cut = g - n
+        paths = _gapped_paths(
+            r[rows], q[rows], gw[rows, cut:cut + L + 2 * b + 2 * n], L, b, n, min_score[rows], p,
+            last_start[rows] - cut, first_end[rows] - cut,
+        )
+        for row, (score, start, ops) in zip(rows, paths):
+            result[row] = (score, None if start is None else start + cut, ops)
+    return result
+
+
+def _gapped_paths(r, q, gw, L, b, g, ms, p: Penalties, last_start, first_end):
+    """The dynamic programme for rows that no ungapped alignment settles.
+
+    Scores stay far inside int32 (``NEG`` marks impossible cells), so it runs
+    on 32-bit arrays; only the packed deletion trace of a wide band takes 64.
+    """
+    m = len(r)
+    wd = 2 * b + 2 * g + 1
+    result = [(None, None, None)] * m
+    pack = 1024 if wd <= 1024 else 1 << wd.bit_length()
+    wide = np.int32 if wd <= 1024 else np.int64
     i32 = np.int32
     ks = np.arange(wd, dtype=i32)
     M = np.full((m, wd), NEG, i32)
     M[:, g:g + 2 * b + 1] = 0
+    M[ks[None] > last_start[:, None]] = NEG
     I = np.full((m, wd), NEG, i32)
     D = np.full((m, wd), NEG, i32)
     m_from = np.zeros((L, m, wd), np.uint8)
     i_ext = np.zeros((L, m, wd), np.bool_)
-    d_src = np.zeros((L + 1, m, wd), np.int16)
+    d_src = np.zeros((L + 1, m, wd), np.int16 if wd < 1 << 15 else i32)
     oi, ei = p.read_open + p.read_extend, p.read_extend
     od, ed = p.ref_open, p.ref_extend
     low = NEG // 2
@@ -296,34 +320,34 @@ def _gapped_group(r, q, gw, L, b, g, min_score, p: Penalties):
             else:
                 i_ext[i, alive, :-1] = ext_i > open_i
             I_new = np.where(I_new > low, I_new, i32(NEG))
-        enc = (M_new + ed * ks) * 1024 + ks
+        enc = (M_new + ed * ks).astype(wide) * pack + ks
         cm = np.maximum.accumulate(enc, axis=1)
-        shifted = np.concatenate([np.full((len(alive), 1), NEG * 1024, i32), cm[:, :-1]], axis=1)
-        val = shifted // 1024
-        src = (shifted - val * 1024).astype(np.int16)
+        shifted = np.concatenate([np.full((len(alive), 1), NEG * pack, wide), cm[:, :-1]], axis=1)
+        val = shifted // pack
+        src = (shifted - val * pack).astype(d_src.dtype)
         if full:
             d_src[i + 1] = src
         else:
             d_src[i + 1, alive] = src
-        D_new = np.where(val > low, val - ed * ks - od, i32(NEG))
+        D_new = np.where(val > low, val - ed * ks - od, NEG).astype(i32)
         M, I, D = M_new, I_new, D_new
         if i % 4 == 3 and i < L - 1:
             top = np.maximum(np.maximum(M.max(axis=1), I.max(axis=1)), D.max(axis=1))
             keep = top >= ms
             if not keep.all():
                 alive, M, I, D = alive[keep], M[keep], I[keep], D[keep]
-                r, q, gw, ms = r[keep], q[keep], gw[keep], ms[keep]
+                r, q, gw, ms, first_end = r[keep], q[keep], gw[keep], ms[keep], first_end[keep]
                 if len(alive) == 0:
                     return result
+    M[ks[None] + L < first_end[:, None]] = NEG
     final = M.max(axis=1)
     kend = M.argmax(axis=1)
     for j, x in enumerate(alive.tolist()):
         sc = int(final[j])
-        row = hard[x]
         if sc <= low:
             continue
         if sc < ms[j]:
-            result[row] = (sc, None, None)
+            result[x] = (sc, None, None)
             continue
         ops = []
         i, k, state = L, int(kend[j]), 0
@@ -343,7 +367,7 @@ def _gapped_group(r, q, gw, L, b, g, min_score, p: Penalties):
                 k = src
                 state = 0
         ops.reverse()
-        result[row] = (sc, k, ops)
+        result[x] = (sc, k, ops)
     return result
 
 
@@ -366,8 +390,8 @@ def gapped_batches(batches, p: Penalties = Penalties()):
     """``mapInPandas`` body for gapped scoring.
 
     Input rows carry ``oseq, oqual, window, lead, band, min_score``, an
-    optional ``drift`` and ``base`` (absolute genome position of
-    ``diag - band - drift``).  Output rows add
+    optional ``drift``, ``start_max`` and ``end_min``, and ``base`` (absolute
+    genome position of ``diag - band - drift``).  Output rows add
     ``score, start, end, cigar, md, nm``; rows with no alignment inside the
     contig are dropped.
     """
@@ -379,9 +403,9 @@ def gapped_batches(batches, p: Penalties = Penalties()):
         sc, off, rlen, cigar, md, nm = score_gapped(
             pdf["oseq"].tolist(), pdf["oqual"].tolist(), pdf["window"].tolist(),
             pdf["lead"].to_numpy(), pdf["band"].to_numpy(), pdf["min_score"].to_numpy(), p,
-            pdf["drift"].to_numpy() if "drift" in pdf.columns else None,
+            *(pdf[c].to_numpy() if c in pdf.columns else None for c in ("drift", "start_max", "end_min")),
         )
-        out = pdf.drop(columns=[c for c in ("oseq", "oqual", "window", "lead", "band", "drift", "min_score")
+        out = pdf.drop(columns=[c for c in ("oseq", "oqual", "window", "lead", "band", "drift", "min_score", "start_max", "end_min")
                                 if c in pdf.columns])
         base = pdf["base"].to_numpy()
         out["score"] = pd.array(sc, dtype="Int32")

@@ -18,7 +18,6 @@ from dunlin.functions import align_kernel as ak
 from dunlin.operators.scoring import band_column, fetch_windows, penalties, threshold_columns
 from dunlin.operators.seeding import oriented
 from dunlin.options import AlignOptions
-from dunlin.session import spread
 
 PAIR = ("r1_file", "pair_id")
 SIDE_FIELDS = ("contig", "start", "end", "reverse", "score", "read_len", "cigar", "md", "nm")
@@ -177,34 +176,37 @@ def rescue_unaligned_mates(placements: DataFrame, hits: DataFrame, prepared: Dat
     )
     rows = anchors.join(other, [*PAIR, "anchor_mate", "anchor_reverse"])
     W = opts.max_frag
-    rows = rows.withColumn("read_len", F.length("oseq").cast("int")).filter(
-        (F.col("read_len") > 0) & (F.col("read_len") <= W)
-    )
-    # Forward anchor: the reverse mate lies in [anchor_start, anchor_start + W);
-    # reverse anchor: the forward mate lies in [anchor_end - W, anchor_end).
-    lo = F.when(~F.col("anchor_reverse"), F.col("anchor_start")).otherwise(F.col("anchor_end") - W)
-    rows = rows.withColumn("ws0", lo)
-    # Starts cover the window (half-width ``band``); paths drift at most
-    # ``drift``, the longest gap the minimum score allows.
-    b = F.floor((F.lit(W) - F.col("read_len") + 1) / 2).cast("int")
+    rows = rows.withColumn("read_len", F.length("oseq").cast("int"))
     t, m = threshold_columns(F.col("read_len"), opts.score_min)
-    rows = rows.withColumn("band", b).withColumn("diagonal", F.col("ws0") + F.col("band"))
-    rows = rows.withColumn("min_score", m).filter(F.col("min_score").isNotNull())
-    rows = rows.withColumn("drift", F.coalesce(band_column(t, opts), F.lit(0)))
-    rows = rows.withColumn("base", F.col("diagonal") - F.col("band") - F.col("drift"))
-    rows = rows.withColumn("ws", F.greatest(F.lit(0).cast("long"), F.col("base"))).withColumn(
-        "we", F.col("diagonal") + F.col("read_len") + F.col("band") + F.col("drift")
+    # Paths drift at most ``drift``, the longest gap the minimum score allows.
+    rows = rows.withColumn("min_score", m).withColumn("drift", F.coalesce(band_column(t, opts), F.lit(0)))
+    starts = F.lit(W) - F.col("read_len") + F.col("drift")
+    rows = rows.filter((F.col("read_len") > 0) & F.col("min_score").isNotNull() & (starts >= 0))
+    # The fragment, and so all of the other mate, lies in [ws0, ws0 + W):
+    # a forward anchor begins it, a reverse anchor ends it.
+    forward = ~F.col("anchor_reverse")
+    rows = rows.withColumn("ws0", F.when(forward, F.col("anchor_start")).otherwise(F.col("anchor_end") - W))
+    rows = rows.withColumn("band", F.ceil(starts / 2).cast("int")).withColumn("base", F.col("ws0") - F.col("drift"))
+    # The mate may not end before a forward anchor's end, nor start after a
+    # reverse anchor's start, and the fragment has its least length.
+    end_min = F.greatest(F.col("anchor_end"), F.col("anchor_start") + opts.min_frag) - F.col("base")
+    start_max = F.least(F.col("anchor_start"), F.col("anchor_end") - opts.min_frag) - F.col("base")
+    rows = rows.withColumn("end_min", F.when(forward, end_min).otherwise(F.lit(0).cast("long"))).withColumn(
+        "start_max", F.when(forward, F.lit(W) + F.col("drift")).otherwise(start_max)
+    )
+    rows = rows.withColumn("ws", F.greatest(F.lit(0).cast("long"), "ws0")).withColumn("we", F.col("ws0") + W)
+    anchor = (*PAIR, "anchor_mate", "contig_id", "anchor_start", "anchor_end", "anchor_reverse")
+    rows = fetch_windows(rows.filter("we > ws"), tiles, opts, anchor, PAIR).withColumn("lead", F.col("base") - F.col("ws"))
+    rows = rows.select(
+        *anchor, "other_mate", "other_reverse", "read_len", "oseq", "oqual", "window", "lead", "band", "drift",
+        "min_score", "start_max", "end_min", "base",
     )
-    rows = fetch_windows(rows, tiles, opts.stride).withColumn("lead", F.col("base") - F.col("ws"))
-    keys = ["r1_file", "pair_id", "anchor_mate", "contig_id", "anchor_start", "anchor_end", "anchor_reverse",
-            "other_mate", "other_reverse", "read_len"]
-    rows = rows.select(*keys, "oseq", "oqual", "window", "lead", "band", "drift", "min_score", "base")
     schema = (
         "r1_file string, pair_id bigint, anchor_mate int, contig_id bigint, anchor_start bigint, anchor_end bigint, "
         "anchor_reverse boolean, other_mate int, other_reverse boolean, read_len int, score int, start bigint, "
         "end bigint, cigar string, md string, nm int"
     )
-    scored = spread(rows, *PAIR).mapInPandas(functools.partial(ak.gapped_batches, p=penalties(opts)), schema)
+    scored = rows.mapInPandas(functools.partial(ak.gapped_batches, p=penalties(opts)), schema)
     return scored.filter(F.col("cigar").isNotNull() & (F.col("score") >= m))
 
 

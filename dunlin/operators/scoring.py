@@ -1,7 +1,7 @@
 """Scoring candidates against the genome and the minimum-score test.
 
 Each candidate fetches only its genome window: an equi-join on
-``(contig_id, tile)`` followed by a ``substring`` of the tile, so the
+``(contig_id, tile)`` followed by a ``substring`` of each tile, so the
 Python workers receive a few hundred bases per row, never a contig.  A range
 predicate on positions would plan as a nested loop; the tile number turns it
 into a hash or broadcast equi-join.
@@ -24,6 +24,7 @@ from dunlin.session import spread
 # Workers receive the kernel by value, so they need nothing but NumPy and pandas.
 cloudpickle.register_pickle_by_value(ak)
 
+CANDIDATE_KEYS = (*MATE_KEYS, "reverse", "contig_id", "diagonal")
 HIT_COLUMNS = (
     "r1_file", "pair_id", "mate", "reverse", "contig_id", "start", "end", "read_len", "score", "cigar", "md", "nm",
 )
@@ -74,14 +75,24 @@ def penalties(opts: AlignOptions) -> ak.Penalties:
     )
 
 
-def fetch_windows(rows: DataFrame, tiles: DataFrame, stride: int) -> DataFrame:
-    """Attach ``window`` = genome bases [ws, we) of ``contig_id`` via the owning tile of ``ws``."""
-    keyed = rows.withColumn("tile", F.floor(F.col("ws") / stride).cast("long"))
+def fetch_windows(rows: DataFrame, tiles: DataFrame, opts: AlignOptions, key: tuple[str, ...], by: tuple[str, ...]) -> DataFrame:
+    """Attach ``window`` = genome bases [ws, we) of ``contig_id``, cut short at the contig's end.
+
+    ``key`` identifies a row.  A window longer than a tile is put together
+    from the tiles it spans, so reads and fragments may have any length.
+    Rows come back spread by ``by``, some of the key's columns.
+    """
+    first = F.floor(F.col("ws") / opts.stride).cast("long")
+    last = F.greatest(first, F.ceil((F.col("we") - opts.overlap) / opts.stride).cast("long") - 1)
+    keyed = rows.withColumn("_last", last).withColumn("tile", F.explode(F.sequence(first, last)))
     t = tiles.select("contig_id", "tile", F.col("start").alias("_tstart"), F.col("seq").alias("_tseq"))
-    joined = keyed.join(t, ["contig_id", "tile"])
-    return joined.withColumn(
-        "window", F.col("_tseq").substr(F.col("ws") - F.col("_tstart") + 1, F.col("we") - F.col("ws"))
-    ).drop("_tstart", "_tseq", "tile")
+    lo = F.greatest("ws", "_tstart")
+    hi = F.when(F.col("tile") == F.col("_last"), F.col("we")).otherwise(F.col("_tstart") + opts.stride)
+    piece = F.col("_tseq").substr((lo - F.col("_tstart") + 1).cast("int"), (hi - lo).cast("int"))
+    rest = [c for c in rows.columns if c not in key]
+    pieces = keyed.join(t, ["contig_id", "tile"]).select(*key, F.struct(*rest).alias("_row"), F.struct("tile", piece.alias("piece")).alias("_piece"))
+    whole = spread(pieces, *by).groupBy(*key).agg(F.first("_row").alias("_row"), F.sort_array(F.collect_list("_piece")).alias("_pieces"))
+    return whole.select(*key, "_row.*", F.array_join("_pieces.piece", "").alias("window"))
 
 
 def _candidate_reads(candidates: DataFrame, prepared: DataFrame) -> DataFrame:
@@ -93,15 +104,15 @@ def score_ungapped_candidates(candidates: DataFrame, prepared: DataFrame, tiles:
                               opts: AlignOptions = AlignOptions()) -> DataFrame:
     """Lay each read without gaps at its candidate diagonal; candidates leaving the contig are dropped."""
     rows = _candidate_reads(candidates, prepared).withColumn("read_len", F.length("oseq").cast("int"))
-    rows = rows.filter((F.col("diagonal") >= 0) & (F.col("read_len") > 0) & (F.col("read_len") <= opts.overlap))
+    rows = rows.filter((F.col("diagonal") >= 0) & (F.col("read_len") > 0))
     rows = rows.withColumn("ws", F.col("diagonal")).withColumn("we", F.col("diagonal") + F.col("read_len"))
-    rows = fetch_windows(rows, tiles, opts.stride).filter(F.length("window") == F.col("read_len"))
+    rows = fetch_windows(rows, tiles, opts, CANDIDATE_KEYS, MATE_KEYS).filter(F.length("window") == F.col("read_len"))
     rows = rows.select(*MATE_KEYS, "reverse", "contig_id", "diagonal", "read_len", "oseq", "oqual", "window")
     schema = (
         "r1_file string, pair_id bigint, mate int, reverse boolean, contig_id bigint, diagonal bigint, "
         "read_len int, score int, nm int, md string"
     )
-    scored = spread(rows, *MATE_KEYS).mapInPandas(functools.partial(ak.ungapped_batches, p=penalties(opts)), schema)
+    scored = rows.mapInPandas(functools.partial(ak.ungapped_batches, p=penalties(opts)), schema)
     return scored.select(
         *MATE_KEYS, "reverse", "contig_id", F.col("diagonal").alias("start"),
         (F.col("diagonal") + F.col("read_len")).alias("end"), "read_len", "score",
@@ -113,33 +124,31 @@ def score_gapped_candidates(candidates: DataFrame, prepared: DataFrame, tiles: D
                             opts: AlignOptions = AlignOptions(), traceback_below_min: bool = True) -> DataFrame:
     """Best end-to-end alignment with gaps near each candidate diagonal.
 
-    With ``traceback_below_min`` false, rows below the minimum score carry a
-    score but no alignment; alignment jobs use that since such rows are
-    filtered next.
+    With ``traceback_below_min`` false, rows below the minimum score carry no
+    alignment, and a score that leaves out gaps too long to pass; alignment
+    jobs use that since such rows are filtered next.
     """
     rows = _candidate_reads(candidates, prepared).withColumn("read_len", F.length("oseq").cast("int"))
     t, m = threshold_columns(F.col("read_len"), opts.score_min)
     rows = rows.withColumn("band", F.coalesce(band_column(t, opts), F.lit(0))).withColumn(
         "min_score", F.coalesce(m, F.lit(0)) if not traceback_below_min else F.lit(-(1 << 30))
     )
-    rows = rows.filter(
-        (F.col("read_len") > 0) & (F.col("read_len") + 4 * F.col("band") <= opts.overlap)
-        & (F.col("diagonal") + F.col("read_len") + F.col("band") > 0)
-    )
-    base = F.col("diagonal") - 2 * F.col("band")
-    rows = rows.withColumn("base", base).withColumn("ws", F.greatest(F.lit(0).cast("long"), base)).withColumn(
-        "we", F.col("diagonal") + F.col("read_len") + 2 * F.col("band")
-    )
-    rows = fetch_windows(rows, tiles, opts.stride).withColumn("lead", F.col("base") - F.col("ws"))
+    # No alignment that beats the ungapped one, at six a base, has more than 2 * read_len bases in gaps.
+    rows = rows.withColumn("drift", 2 * F.col("read_len") if traceback_below_min else F.col("band"))
+    rows = rows.filter((F.col("read_len") > 0) & (F.col("diagonal") + F.col("band") >= 0))
+    around = F.col("band") + F.col("drift")
+    rows = rows.withColumn("base", F.col("diagonal") - around).withColumn(
+        "ws", F.greatest(F.lit(0).cast("long"), "base")
+    ).withColumn("we", F.col("diagonal") + F.col("read_len") + around)
+    rows = fetch_windows(rows, tiles, opts, CANDIDATE_KEYS, MATE_KEYS).withColumn("lead", F.col("base") - F.col("ws"))
     rows = rows.select(
-        *MATE_KEYS, "reverse", "contig_id", "diagonal", "read_len", "oseq", "oqual", "window", "lead", "band",
-        "min_score", "base",
+        *CANDIDATE_KEYS, "read_len", "oseq", "oqual", "window", "lead", "band", "drift", "min_score", "base",
     )
     schema = (
         "r1_file string, pair_id bigint, mate int, reverse boolean, contig_id bigint, diagonal bigint, "
         "read_len int, score int, start bigint, end bigint, cigar string, md string, nm int"
     )
-    scored = spread(rows, *MATE_KEYS).mapInPandas(functools.partial(ak.gapped_batches, p=penalties(opts)), schema)
+    scored = rows.mapInPandas(functools.partial(ak.gapped_batches, p=penalties(opts)), schema)
     return scored.select(*HIT_COLUMNS, "diagonal")
 
 

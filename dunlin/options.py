@@ -42,5 +42,3 @@ class AlignOptions:
             raise ValueError("seed length must lie in 1..31")
         if self.overlap < self.seed_len - 1:
             raise ValueError("tile overlap must hold a whole seed")
-        if self.max_frag > self.overlap:
-            raise ValueError("tile overlap must cover the longest fragment")
