@@ -134,7 +134,7 @@ def save_index(index: GenomeIndex, path: str, mode: str = "errorifexists") -> No
     unfinished index and is never loaded.
     """
     index.contigs.write.mode(mode).parquet(os.path.join(path, "contigs"))
-    index.tiles.repartition("contig_id").write.mode(mode).parquet(os.path.join(path, "tiles"))
+    index.tiles.repartition("contig_id", "tile").write.mode(mode).parquet(os.path.join(path, "tiles"))
     # Each row carries its seed's packed code and occurrence count, so a
     # lookup with any frequency cap is a filter, not a count per run.
     coded = index.seeds.withColumn("code", seed_code(F.col("seed")))
