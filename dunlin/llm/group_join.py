@@ -20,6 +20,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from dunlin.llm.components import connected_components
+from dunlin.llm.id_marks import rows_with_ids
 from dunlin.llm.words import shingle_set
 from dunlin.session import cut_lineage, read_table
 
@@ -71,15 +72,12 @@ def _group_links(leaders: DataFrame, texts: DataFrame, percent: int) -> DataFram
     large group nor a long text repeated in it fills a task.
     """
     parts = leaders.groupBy("leader").agg(F.ceil(F.count("*") / SLICE).alias("parts"))
-    members = (
-        leaders.join(parts, "leader")
-        .select("leader", F.pmod(F.xxhash64("doc_id"), F.col("parts")).alias("part"), "doc_id")
-        .join(texts, "doc_id")
-        .select("leader", "part", F.lit(1).alias("role"), "doc_id", "text")
-    )
-    heads = parts.join(texts, parts["leader"] == texts["doc_id"]).select(
-        "leader", F.explode(F.sequence(F.lit(0).cast("long"), F.col("parts") - 1)).alias("part"), F.lit(0).alias("role"), "doc_id", "text"
+    members = leaders.join(parts, "leader").select("leader", F.pmod(F.xxhash64("doc_id"), F.col("parts")).alias("part"), F.lit(1).alias("role"), "doc_id")
+    heads = parts.select(
+        "leader", F.explode(F.sequence(F.lit(0).cast("long"), F.col("parts") - 1)).alias("part"), F.lit(0).alias("role"), F.col("leader").alias("doc_id")
     )
+    needed = cut_lineage(members.unionByName(heads))
+    together = needed.join(rows_with_ids(texts, needed), "doc_id").select("leader", "part", "role", "doc_id", "text")
 
     def compare(batches):
         group, sets = None, []
@@ -95,7 +93,6 @@ def _group_links(leaders: DataFrame, texts: DataFrame, percent: int) -> DataFram
                     found.append((doc, leader))
             yield pd.DataFrame(found, columns=["a", "b"], dtype="int64")
 
-    together = heads.unionByName(members)
     return together.repartition("leader", "part").sortWithinPartitions("leader", "part", "role").mapInPandas(compare, "a long, b long")
 
 
