@@ -8,6 +8,11 @@ token names the group it belongs to, a group being led by the member closest
 to what its members have in common.  The number of a document's tokens that
 fall in a group's token union bounds their likeness, and only groups over the
 bound are opened, that is compared on whole shingle sets.
+
+A leader can be unlike two members that are like each other.  So where the
+members of a group end up in several components, those outside its largest
+one are also held against the rest of the group, first by sketches of fixed
+size and then, where these agree enough, on whole shingle sets.
 """
 
 from __future__ import annotations
@@ -27,6 +32,8 @@ from dunlin.session import cut_lineage, read_table
 #: Similar sets agree in a token with probability 0.8^4 = 0.41 at least, so of 52 tokens fewer than MIN_SHARED agree once in 10^10 pairs.
 TOKENS, RANKS = 52, 4
 MIN_SHARED = 2
+#: Least equal bytes in the sketches of two sets; similar sets have fewer once in 10^10 pairs.
+MIN_AGREED = 124
 #: Documents compared with one copy of a group's leader; larger groups are split.
 SLICE = 500
 
@@ -36,14 +43,14 @@ _PLUS = _draw.integers(0, 2**32, TOKENS * RANKS, dtype=np.uint32)
 _FOLD = _draw.integers(0, 2**63, (TOKENS, RANKS), dtype=np.uint64) * np.uint64(2) + np.uint64(1)
 
 
-def group_tokens(shingles: np.ndarray) -> np.ndarray:
-    """The set's tokens: ``TOKENS`` fingerprints of ``RANKS`` shingles each."""
+def group_tokens(shingles: np.ndarray) -> tuple[np.ndarray, bytes]:
+    """The set's tokens, ``TOKENS`` fingerprints of ``RANKS`` shingles each, and its sketch, a byte of each such shingle."""
     x = (shingles >> np.uint64(32)).astype(np.uint32)[:, None]
     least = np.full(TOKENS * RANKS, 2**32 - 1, np.uint32)
     for at in range(0, len(x), 2048):
         np.minimum(least, (x[at : at + 2048] * _TIMES + _PLUS).min(axis=0), out=least)
     mixed = ((least.reshape(TOKENS, RANKS).astype(np.uint64) + np.uint64(1)) * _FOLD).sum(axis=1, dtype=np.uint64)
-    return ((mixed ^ (mixed >> np.uint64(29))) * _FOLD[:, 0]).view(np.int64)
+    return ((mixed ^ (mixed >> np.uint64(29))) * _FOLD[:, 0]).view(np.int64), least.astype(np.uint8).tobytes()
 
 
 def similar(a: np.ndarray, b: np.ndarray, percent: int) -> bool:
@@ -56,13 +63,15 @@ def similar(a: np.ndarray, b: np.ndarray, percent: int) -> bool:
 
 def _described(batches):
     for rows in batches:
-        sizes, keys, tokens = [], [], []
+        sizes, keys, tokens, sketches = [], [], [], []
         for text in rows["text"]:
             s = shingle_set(text)
             sizes.append(len(s))
             keys.append(hashlib.blake2b(s.tobytes(), digest_size=16).digest() if len(s) else None)
-            tokens.append(group_tokens(s) if len(s) else None)
-        yield pd.DataFrame({"doc_id": rows["doc_id"], "n_shingles": sizes, "set_key": keys, "tokens": tokens})
+            found, sketch = group_tokens(s) if len(s) else (None, None)
+            tokens.append(found)
+            sketches.append(sketch)
+        yield pd.DataFrame({"doc_id": rows["doc_id"], "n_shingles": sizes, "set_key": keys, "tokens": tokens, "sketch": sketches})
 
 
 def _group_links(leaders: DataFrame, texts: DataFrame, percent: int) -> DataFrame:
@@ -96,6 +105,55 @@ def _group_links(leaders: DataFrame, texts: DataFrame, percent: int) -> DataFram
     return together.repartition("leader", "part").sortWithinPartitions("leader", "part", "role").mapInPandas(compare, "a long, b long")
 
 
+def _agreeing(batches):
+    """Pairs of a group's outsiders with members of other components whose sketches agree."""
+    cell, heads, sketches = None, [], None
+    for rows in batches:
+        found = []
+        for (token, block, part, role), some in rows.groupby(["token", "block", "part", "role"], sort=False):
+            if (token, block, part) != cell:
+                cell, heads, sketches = (token, block, part), [], None
+            if role == 0:
+                heads, sketches = [*heads, some], None
+                continue
+            if sketches is None:
+                heads = [pd.concat(heads)]
+                sketches = np.stack([np.frombuffer(x, np.uint8) for x in heads[0]["sketch"]])
+            ids, components = heads[0]["doc_id"].to_numpy(), heads[0]["component"].to_numpy()
+            for doc, component, sketch in zip(some["doc_id"], some["component"], some["sketch"]):
+                alike = (sketches == np.frombuffer(sketch, np.uint8)).sum(axis=1) >= MIN_AGREED
+                found += [(min(doc, a), max(doc, a)) for a in ids[alike & (components != component)]]
+        yield pd.DataFrame(found, columns=["leader", "doc_id"], dtype="int64").drop_duplicates()
+
+
+def _pairs_between_components(matrix: DataFrame, sketches: DataFrame, components: DataFrame) -> DataFrame:
+    """Pairs ``leader``, ``doc_id`` that share a token and may be similar, but are in different components.
+
+    In each group the members outside its largest component are cut into
+    blocks and the whole group into parts; each part streams past each block.
+    """
+    held = matrix.join(components, matrix["doc_id"] == components["node"], "left").select("token", "doc_id", F.coalesce("component", "doc_id").alias("component"))
+    counts = held.groupBy("token", "component").count()
+    groups = counts.groupBy("token").agg(
+        F.max(F.struct("count", "component")).alias("largest"), F.sum("count").alias("members"), F.count("*").alias("components")
+    )
+    mixed = groups.where("components > 1").select(
+        "token",
+        F.col("largest.component").alias("main"),
+        F.ceil((F.col("members") - F.col("largest.count")) / SLICE).alias("blocks"),
+        F.ceil(F.col("members") / (10 * SLICE)).alias("parts"),
+    )
+    rows = cut_lineage(held.join(mixed, "token"))
+    place = F.xxhash64("doc_id", "token")
+    every = rows.withColumn("part", F.pmod(place, "parts")).withColumn("block", F.explode(F.sequence(F.lit(0).cast("long"), F.col("blocks") - 1)))
+    outside = rows.where("component <> main").withColumn("block", F.pmod(place, "blocks"))
+    outside = outside.withColumn("part", F.explode(F.sequence(F.lit(0).cast("long"), F.col("parts") - 1)))
+    cells = outside.withColumn("role", F.lit(0)).unionByName(every.withColumn("role", F.lit(1)))
+    cells = cells.join(sketches, "doc_id").select("token", "block", "part", "role", "doc_id", "component", "sketch")
+    ordered = cells.repartition("token", "block", "part").sortWithinPartitions("token", "block", "part", "role")
+    return ordered.mapInPandas(_agreeing, "leader long, doc_id long").distinct()
+
+
 def similar_documents(docs: DataFrame, percent: int = 80, text: str = "text", doc: str = "doc_id") -> DataFrame:
     """Classes of documents linked by similar shingle sets.
 
@@ -109,9 +167,9 @@ def similar_documents(docs: DataFrame, percent: int = 80, text: str = "text", do
     part and has a null component.
     """
     slim = docs.select(F.col(doc).cast("long").alias("doc_id"), F.col(text).alias("text"))
-    sets = cut_lineage(slim.mapInPandas(_described, "doc_id long, n_shingles long, set_key binary, tokens array<long>"))
+    sets = cut_lineage(slim.mapInPandas(_described, "doc_id long, n_shingles long, set_key binary, tokens array<long>, sketch binary"))
     distinct = (
-        sets.where("set_key is not null and doc_id is not null").groupBy("set_key").agg(F.min("doc_id").alias("first"), F.min_by("tokens", "doc_id").alias("tokens"))
+        sets.where("set_key is not null and doc_id is not null").groupBy("set_key").agg(F.min("doc_id").alias("first"), F.min_by("tokens", "doc_id").alias("tokens"), F.min_by("sketch", "doc_id").alias("sketch"))
     )
     tokens = distinct.select(F.explode("tokens").alias("token"), F.col("first").alias("doc_id"))
     shared = tokens.groupBy("token").agg(F.count("*").alias("held")).where("held > 1")
@@ -128,6 +186,16 @@ def similar_documents(docs: DataFrame, percent: int = 80, text: str = "text", do
     links = _group_links(opened, slim, percent)
     repeated = sets.where("set_key is not null").join(distinct.select("set_key", "first"), "set_key").where("doc_id <> first")
     components = connected_components(links.unionByName(repeated.select(F.col("doc_id").alias("a"), F.col("first").alias("b"))))
+
+    between = cut_lineage(_pairs_between_components(matrix, distinct.select(F.col("first").alias("doc_id"), "sketch"), components))
+    joined = _group_links(between, slim, percent)
+    for end in ("a", "b"):
+        joined = joined.join(components, joined[end] == components["node"], "left").withColumn(end, F.coalesce("component", end)).select("a", "b")
+    merged = connected_components(joined).select(F.col("node").alias("old"), F.col("component").alias("new"))
+    nodes = components.select("node").union(merged.select("old")).distinct()
+    components = nodes.join(components, "node", "left").select("node", F.coalesce("component", "node").alias("old"))
+    components = components.join(merged, "old", "left").select("node", F.coalesce("new", "old").alias("component"))
+
     rows = sets.join(components, sets["doc_id"] == components["node"], "left")
     return rows.select("doc_id", "n_shingles", F.coalesce("component", "doc_id").alias("component_id"))
 
