@@ -12,6 +12,7 @@ from dunlin.llm import (
     cross_parsing, decontamination, group_join, lattice_lm, line_spread, mixing, neighbour_graph, style_tree, token_counts, warc,
 )
 from dunlin.llm.components import connected_components
+from dunlin.llm.id_marks import rows_with_ids
 from dunlin.llm.words import shingle_set, word_hashes
 
 DOCS = "doc_id long, text string, lang string, source string, _drop int, copies int"
@@ -57,6 +58,25 @@ def test_groups_equal_comparison_of_all_pairs(spark, invented):
     assert all(r.n_shingles == len(sets[r.doc_id]) for r in got)
 
 
+def test_similar_members_of_a_group_meet_without_their_leader(spark, invented):
+    words = invented(200).split()
+    texts = {1: words, 2: [*words[:-1], "changed"], 3: words[::-1], 4: [*words[1:], "longer"]}
+    described = {k: group_join.group_tokens(shingle_set(" ".join(v))) for k, v in texts.items()}
+    matrix = spark.createDataFrame([(7, k) for k in texts], "token long, doc_id long")
+    sketches = spark.createDataFrame([(k, bytearray(v[1])) for k, v in described.items()], "doc_id long, sketch binary")
+    components = spark.createDataFrame([(1, 1), (4, 1)], "node long, component long")
+    got = group_join._pairs_between_components(matrix, sketches, components).collect()
+    assert sorted((r.leader, r.doc_id) for r in got) == [(1, 2), (2, 4)]
+
+
+def test_marks_keep_every_row_with_a_wanted_id(spark):
+    rows = spark.range(20_000).select(F.col("id").alias("doc_id"), F.lit(1).alias("_bit")).union(spark.sql("select null, 1"))
+    wanted = spark.range(0, 20_000, 40).select(F.col("id").alias("doc_id"))
+    kept = rows_with_ids(rows, wanted)
+    assert kept.columns == rows.columns and kept.join(wanted, "doc_id").count() == 500 and kept.count() < 600
+    assert rows_with_ids(rows, wanted.limit(0)).count() == 0
+
+
 def test_lines_on_many_sites_stay_with_one_document(spark):
     rows = [(i, f"own {i}\n shared by all \n\nnear {i % 4}", "en", f"s{i % 12}") for i in range(48)]
     rows += [(90, None, "en", None), (91, "shared by all", "en", None), (92, "", "en", "s1")]
