@@ -191,6 +191,15 @@ def test_neighbours_of_copies_and_odd_vectors(spark):
     assert found >= 0.9 * 70 and {r.vec_id for r in got if r.query_id == 1000} == set(range(1001, 1011))
 
 
+def test_walks_widen_until_true_neighbours_are_found(spark, monkeypatch):
+    monkeypatch.setattr(neighbour_graph, "BEAM", 20)
+    v = np.random.default_rng(4).normal(size=(3000, 32)).astype(np.float32)
+    rows = spark.createDataFrame([(i, x.tolist()) for i, x in enumerate(v)], "vec_id long, embedding array<float>")
+    got = {(r.query_id, r.vec_id) for r in neighbour_graph.nearest_neighbours(rows, lambda i: i % 100 == 0).collect()}
+    near = {(q, int(i)) for q in range(0, 3000, 100) for i in np.argsort(((v - v[q]) ** 2).sum(axis=1))[1:11]}
+    assert len(got & near) >= 0.97 * len(near)
+
+
 @pytest.mark.parametrize("rule", token_counts.RULES)
 def test_tokens_of_lines_add_up(spark, rule):
     rows = [(1, "One two\n\n  three é\nfour", "en", "a"), (2, "", None, None), (3, None, None, None)]
