@@ -11,7 +11,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from dunlin.llm.cross_parsing import identify_languages, language_samples
+from dunlin.llm.cross_parsing import texts_in_no_language
 from dunlin.llm.decontamination import find_items
 from dunlin.llm.group_join import similar_documents
 from dunlin.llm.line_spread import remove_shared_lines
@@ -26,9 +26,8 @@ def _without(docs: DataFrame, rejected: DataFrame) -> DataFrame:
 
 
 def keep_known_languages(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Documents with text in a language; null texts and texts without a letter go."""
-    found = identify_languages(docs, language_samples(docs))
-    return _without(docs, found.where("lang_pred = 'und'"))
+    """Documents in a language that labelled ones show; null texts, texts without a letter and letter noise go."""
+    return _without(docs, texts_in_no_language(docs))
 
 
 def remove_boilerplate_lines(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:

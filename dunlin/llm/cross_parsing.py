@@ -16,7 +16,7 @@ import pandas as pd
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from dunlin.session import read_table
+from dunlin.session import cut_lineage, read_table
 
 #: Bound of the labelled sample: rows a language gives about, and characters taken of each.
 SAMPLE_ROWS = 200
@@ -26,6 +26,8 @@ LETTERS = 60
 #: Characters of a document parsed in one lane; a phrase ends where its lane does.
 LANE = 256
 LANES_AT_ONCE = 16384
+#: A text is in no known language if it needs so many times the phrases per letter that are usual for its language, and some more.
+FAR, MORE = 1.75, 4
 
 GAP, OTHER, PAD = 0, LETTERS + 1, LETTERS + 2
 CODES = LETTERS + 3
@@ -117,8 +119,8 @@ class CrossParser:
             found[k] = misses + (state > 0)
         return found
 
-    def parse(self, texts: list[str]) -> np.ndarray:
-        """Phrases that each text needs, by language."""
+    def parse(self, texts: list[str]) -> tuple[np.ndarray, np.ndarray]:
+        """Phrases that each text needs, by language, and the count of its letter codes."""
         coded = [self.coded(t) for t in texts]
         counts = np.array([-(-len(c) // LANE) for c in coded])
         total = np.zeros((len(self.tables), len(texts)))
@@ -137,7 +139,7 @@ class CrossParser:
                 for k in range(len(self.tables)):
                     total[k] += np.bincount(owner[some], found[k], len(texts))
             at = upto
-        return total
+        return total, np.array([len(c) for c in coded])
 
 
 @lru_cache(maxsize=1)
@@ -147,7 +149,7 @@ def _parser(samples: tuple[tuple[str, str], ...]) -> CrossParser:
 
 
 def identify_languages(docs: DataFrame, samples: list[tuple[str, str]], text: str = "text", doc: str = "doc_id") -> DataFrame:
-    """Language of every text: ``doc_id``, ``lang_pred``, ``score`` and ``phrases``, the count of the winner.
+    """Language of every text: ``doc_id``, ``lang_pred``, ``score``, ``phrases``, the count of the winner, and ``letters``, with gaps.
 
     The language that needs the fewest phrases wins, the first in code-point
     order among equals.  ``score`` is its weight among all languages when each
@@ -162,20 +164,21 @@ def identify_languages(docs: DataFrame, samples: list[tuple[str, str]], text: st
         for rows in batches:
             lettered = [bool(t) and any(map(str.isalpha, t)) for t in rows["text"]]
             name, score, fewest = np.full(len(rows), "und", object), np.zeros(len(rows)), np.full(len(rows), None, object)
+            letters = np.zeros(len(rows), np.int64)
             at = np.flatnonzero(lettered)
             if len(at) and known.value:
                 parser = _parser(known.value)
-                needed = parser.parse(rows["text"].iloc[at].tolist())
+                needed, letters[at] = parser.parse(rows["text"].iloc[at].tolist())
                 best = needed.argmin(axis=0)
                 least = needed.min(axis=0)
                 name[at] = np.array(parser.languages, object)[best]
                 score[at] = 1 / np.exp(least - needed).sum(axis=0)
                 fewest[at] = least.astype(int)
-            yield pd.DataFrame({"doc_id": rows["doc_id"], "lang_pred": name, "score": score, "phrases": pd.array(fewest, "Int64")})
+            yield pd.DataFrame({"doc_id": rows["doc_id"], "lang_pred": name, "score": score, "phrases": pd.array(fewest, "Int64"), "letters": letters})
 
     kind = docs.schema[doc].dataType.simpleString()
     return docs.select(F.col(doc).alias("doc_id"), F.col(text).alias("text")).mapInPandas(
-        judge, f"doc_id {kind}, lang_pred string, score double, phrases long"
+        judge, f"doc_id {kind}, lang_pred string, score double, phrases long, letters long"
     )
 
 
@@ -184,6 +187,22 @@ def fold(doc_id: Column, folds: int) -> Column:
     return F.pmod(F.crc32(doc_id.cast("string").cast("binary")), F.lit(folds))
 
 
+def texts_in_no_language(docs: DataFrame) -> DataFrame:
+    """Ids of documents without a letter, and of those far from every language in the column ``lang``.
+
+    One fold of five of the labelled documents, from which nothing is learned,
+    shows how many phrases per letter are usual for a language.  Languages
+    without such documents reject nothing.
+    """
+    held_out = fold(F.col("doc_id"), 5) == 0
+    found = cut_lineage(identify_languages(docs, language_samples(docs.where(~held_out))))
+    labels = docs.where(held_out & F.col("lang").isNotNull()).select("doc_id", F.col("lang").alias("lang_pred")).distinct()
+    rate = F.percentile_approx(F.col("phrases") / F.col("letters"), 0.5)
+    usual = found.where(held_out & (F.col("letters") > 0)).join(labels, ["doc_id", "lang_pred"]).groupBy("lang_pred").agg(rate.alias("usual"))
+    far = F.col("phrases") > FAR * F.col("usual") * F.col("letters") + MORE
+    return found.join(F.broadcast(usual), "lang_pred", "left").where((F.col("lang_pred") == "und") | far).select("doc_id")
+
+
 def document_languages(spark, data_dir: str) -> DataFrame:
     """Predicted language of every document, learned from four folds of five of the labelled ones."""
     docs = read_table(spark, data_dir, "documents")
