@@ -5,7 +5,9 @@ the same markup are one node of the host's style tree.  A branch whose layout
 and text hardly differ from page to page is part of the template; one that is
 new on every page is content.  The entropy of what a node holds over its pages
 measures that, and branches of low importance are cut from each page.  A tree
-of all hosts together speaks for hosts with few pages.
+of all hosts together speaks for hosts with few pages.  Names such as "sidebar"
+are a hint: a branch with one needs more importance to stay, unless it holds
+most of the page's own text or its article.
 """
 
 from __future__ import annotations
@@ -21,9 +23,10 @@ from pyspark.sql import functions as F
 from dunlin.llm.words import slices
 from dunlin.session import cut_lineage, read_table
 
-#: Weight of a node's text against its layout, the importance under which a branch is cut, and the pages a tree needs to judge a node.
+#: Weight of a node's text against its layout, the importance under which a branch is cut, also if it is named as furniture, and the pages a tree needs to judge a node.
 TEXT_WEIGHT = 0.7
 LEAST_IMPORTANCE = 0.5
+LEAST_IF_NAMED = 0.9
 LEAST_PAGES = 20
 #: Template nodes that are sent to every task; more are joined by host.
 BROADCAST_NODES = 100_000
@@ -36,7 +39,7 @@ INLINE = set(
     "a abbr acronym b bdi bdo big br cite code data del dfn em font i img ins kbd label mark q rp rt ruby s samp small span "
     "strike strong sub sup time tt u var wbr".split()
 )
-# Elements and name parts that declare page furniture, and those that declare the article.
+# Elements and name parts that hint at page furniture, and those that declare the article.
 FURNITURE = set("nav footer aside form dialog menu".split()) | set(UNREAD)
 FURNITURE_NAMES = set(
     "ad ads advert adverts advertisement advertising banner sponsor sponsored promo nav navbar navigation menu breadcrumb breadcrumbs footer masthead "
@@ -61,22 +64,29 @@ NAMED = re.compile(r"\b(class|id|role)\s*=\s*(?:\"([^\"]*)\"|'([^']*)'|([^\s\"'>
 class Branch:
     """An element of a page: its node in the style tree, and what its markup declares."""
 
-    __slots__ = ("tag", "node", "inside", "furniture", "article", "children", "texts")
+    __slots__ = ("tag", "node", "inside", "furniture", "article", "children", "texts", "own")
 
     def __init__(self, tag: str, attributes: str, parent: "Branch | None"):
         names = sorted({w for m in NAMED.finditer(attributes) for w in re.findall(r"[a-z]+", (m[2] or m[3] or m[4] or "").lower())}) if attributes else []
         label = tag + "." + ".".join(names)
-        self.tag, self.inside, self.children, self.texts = tag, parent, [], []
+        self.tag, self.inside, self.children, self.texts, self.own = tag, parent, [], [], 0
         self.node = int.from_bytes(blake2b(f"{parent.node if parent else 0}/{label}".encode(), digest_size=8).digest(), "big", signed=True)
         inside_article = parent is not None and parent.article
         self.article = inside_article or tag in ARTICLE or "main" in names
         header = tag == "header" and not inside_article
-        self.furniture = (parent is not None and parent.furniture) or tag in FURNITURE or header or (
+        self.furniture = tag in FURNITURE or header or (
             tag not in ("html", "body") and tag not in ARTICLE and not FURNITURE_NAMES.isdisjoint(names)
         )
         if parent is not None:
             parent.children.append(label)
 
+    def and_above(self):
+        """The branch and all that enclose it, from the inside out."""
+        branch = self
+        while branch is not None:
+            yield branch
+            branch = branch.inside
+
 
 def page_blocks(page: str) -> tuple[list[Branch], list[tuple[Branch, str]]]:
     """Branches of a page, and its blocks of text in order, each with the branch that holds it.
@@ -141,7 +151,7 @@ def _hash(text: str) -> int:
 
 
 def node_contents(pages: DataFrame) -> DataFrame:
-    """What each page holds at each node of its style tree: ``host``, ``node``, ``layout`` and ``words``, hashes of markup and text."""
+    """What each page holds at each node of its style tree: ``host``, ``node``, ``named`` as furniture, ``layout`` and ``words``, hashes of markup and text."""
 
     def describe(batches):
         for rows in (part for batch in batches for part in slices(batch, "html")):
@@ -149,85 +159,104 @@ def node_contents(pages: DataFrame) -> DataFrame:
             for host, page in zip(rows["host"], rows["html"]):
                 branches, blocks = page_blocks(page or "")
                 for branch, text in blocks:
-                    while branch is not None:
-                        branch.texts.append(text)
-                        branch = branch.inside
-                held: dict[int, tuple[list, list]] = {}
+                    for above in branch.and_above():
+                        above.texts.append(text)
+                held: dict[tuple[int, bool], tuple[list, list]] = {}
                 for branch in branches:
-                    # Importance settles only what the markup leaves open.
-                    if branch.texts and branch.inside is not None and branch.tag not in INLINE and not (branch.furniture or branch.article):
-                        layout, texts = held.setdefault(branch.node, ([], []))
+                    # An article stays whole but for furniture in it, so its other branches need no judgement.
+                    if branch.texts and branch.inside is not None and branch.tag not in INLINE and (branch.furniture or not branch.article):
+                        layout, texts = held.setdefault((branch.node, branch.furniture), ([], []))
                         layout.append(" ".join(branch.children))
                         texts += branch.texts
-                found += [(host, node, _hash("|".join(layout)), _hash("\n".join(texts))) for node, (layout, texts) in held.items()]
-            yield pd.DataFrame(found, columns=["host", "node", "layout", "words"])
+                found += [(host, *node, _hash("|".join(layout)), _hash("\n".join(texts))) for node, (layout, texts) in held.items()]
+            yield pd.DataFrame(found, columns=["host", "node", "named", "layout", "words"])
 
-    return pages.select(url_host(F.col("url")).alias("host"), "html").mapInPandas(describe, "host string, node long, layout long, words long")
+    return pages.select(url_host(F.col("url")).alias("host"), "html").mapInPandas(describe, "host string, node long, named boolean, layout long, words long")
 
 
 def template_nodes(contents: DataFrame) -> DataFrame:
-    """``host`` and ``node`` of branches of low importance in the host's tree or in that of all hosts.
+    """``host``, ``node`` and ``cut``: branches of low importance in the host's tree or in that of all hosts.
+
+    Where ``cut`` is false, a branch named as furniture is important enough to stay.
 
     A node's importance weighs the entropy of its texts and of its layouts
     over the pages that have it, each as a share of the most that so many
     pages could show.
     """
-    shown = contents.select("host", "node", F.posexplode(F.array("layout", "words")).alias("what", "shown"))
-    counts = shown.groupBy("host", "node", "what", "shown").count()
+    shown = contents.select("host", "node", "named", F.posexplode(F.array("layout", "words")).alias("what", "shown"))
+    counts = shown.groupBy("host", "node", "named", "what", "shown").count()
     counts = cut_lineage(counts)
-    everywhere = counts.groupBy(F.lit(None).cast("string").alias("host"), "node", "what", "shown").agg(F.sum("count").alias("count"))
+    everywhere = counts.groupBy(F.lit(None).cast("string").alias("host"), "node", "named", "what", "shown").agg(F.sum("count").alias("count"))
     sums = (
-        counts.unionByName(everywhere).groupBy("host", "node", "what")
+        counts.unionByName(everywhere).groupBy("host", "node", "named", "what")
         .agg(F.sum("count").alias("pages"), F.sum(F.col("count") * F.log("count")).alias("repeated"))
         .where(F.col("pages") >= LEAST_PAGES)
     )
     # H = log(pages) - sum(count * log(count)) / pages, as a share of log(pages).
     varied = 1 - F.col("repeated") / (F.col("pages") * F.log("pages"))
     weight = F.when(F.col("what") == 1, TEXT_WEIGHT).otherwise(1 - TEXT_WEIGHT)
-    low = cut_lineage(sums.groupBy("host", "node").agg(F.sum(varied * weight).alias("importance")).where(F.col("importance") < LEAST_IMPORTANCE))
-    common = counts.select("host", "node").distinct().join(low.where("host is null").select("node"), "node")
-    return low.where("host is not null").select("host", "node").unionByName(common.select("host", "node")).distinct()
+    judged = sums.groupBy("host", "node", "named").agg(F.sum(varied * weight).alias("importance")).withColumn("cut", F.col("importance") < LEAST_IMPORTANCE)
+    judged = cut_lineage(judged.where(F.col("cut") | (F.col("named") & (F.col("importance") >= LEAST_IF_NAMED))).select("host", "node", "cut"))
+    common = counts.select("host", "node").distinct().join(judged.where("host is null").select("node", "cut"), "node")
+    return judged.where("host is not null").unionByName(common).groupBy("host", "node").agg(F.max("cut").alias("cut"))
 
 
-def main_text(page: str | None, template: set[int]) -> str:
+def main_text(page: str | None, template: set[int], important: set[int] = frozenset()) -> str:
     """Blocks of the page outside its furniture and template, one a line.
 
-    Where the markup declares an article, it alone is read, and kept whole
-    even if other pages repeat it.
+    Branches named as furniture go unless they are ``important`` or hold most
+    of the text outside the template.  Where the markup declares an article, it
+    alone is read, and kept whole even if other pages repeat it.  An article
+    inside furniture counts as one if it is no shorter than the text outside furniture.
     """
-    _, blocks = page_blocks(page or "")
-    blocks = [(branch, text) for branch, text in blocks if not branch.furniture]
-    declared = [text for branch, text in blocks if branch.article]
-    if declared:
-        return "\n".join(declared)
-    kept = []
-    for branch, text in blocks:
-        while branch is not None and branch.node not in template:
-            branch = branch.inside
-        if branch is None:
-            kept.append(text)
-    return "\n".join(kept)
+    own, shown, sheltered, wrappers = [], [], [], set()
+    for branch, text in page_blocks(page or "")[1]:
+        for above in branch.and_above():
+            if above.node in template:
+                break
+            if above.article and not above.inside.article:
+                own.append((branch, text))
+                break
+        else:
+            own.append((branch, text))
+    for branch, text in own:
+        for above in branch.and_above():
+            above.own += len(text)
+    total = sum(len(text) for _, text in own)
+    for branch, text in own:
+        around = [b for b in branch.and_above() if b.furniture and 2 * b.own <= total and (b.tag in UNREAD or b.node not in important)]
+        if not around:
+            shown.append((branch, text))
+        if branch.article and not any(b.article for b in around):
+            sheltered.append(text)
+            wrappers.update(branch.and_above())
+    declared = [text for branch, text in shown if branch.article]
+    elsewhere = sum(len(text) for branch, text in shown if all(b in wrappers for b in branch.and_above() if b.furniture))
+    if not declared and sum(map(len, sheltered)) >= elsewhere:
+        declared = sheltered
+    return "\n".join(declared or [text for _, text in shown])
 
 
 def extract_main_text(pages: DataFrame) -> DataFrame:
     """Main text of every page: ``page_id``, ``url``, ``text`` and ``n_chars``.
 
     ``pages`` has ``page_id``, ``url`` and ``html``.  Null and empty pages, and
-    pages with nothing but furniture, have an empty text.  Pages with a null
+    pages with nothing but template, have an empty text.  Pages with a null
     url share one host.  Repeated rows come back alike.
     """
     template = cut_lineage(template_nodes(node_contents(pages)))
-    by_host = template.groupBy("host").agg(F.collect_set("node").alias("template"))
+    by_host = template.groupBy("host").agg(*(F.collect_set(F.when(c, F.col("node"))).alias(n) for c, n in ((F.col("cut"), "template"), (~F.col("cut"), "important"))))
     small = template.count() <= BROADCAST_NODES
     rows = pages.select("page_id", "url", "html", url_host(F.col("url")).alias("host")).join(F.broadcast(by_host) if small else by_host, "host", "left")
 
     def extract(batches):
         for rows in (part for batch in batches for part in slices(batch, "html")):
-            texts = [main_text(page, set(cut) if cut is not None else set()) for page, cut in zip(rows["html"], rows["template"])]
+            judged = zip(rows["html"], rows["template"], rows["important"])
+            texts = [main_text(page, *(set(nodes) if nodes is not None else set() for nodes in verdict)) for page, *verdict in judged]
             yield pd.DataFrame({"page_id": rows["page_id"], "url": rows["url"], "text": texts, "n_chars": [len(t) for t in texts]})
 
     kind = pages.schema["page_id"].dataType.simpleString()
-    return rows.select("page_id", "url", "html", "template").mapInPandas(extract, f"page_id {kind}, url string, text string, n_chars long")
+    return rows.select("page_id", "url", "html", "template", "important").mapInPandas(extract, f"page_id {kind}, url string, text string, n_chars long")
 
 
 def page_texts(spark, data_dir: str) -> DataFrame:

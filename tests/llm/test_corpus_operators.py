@@ -165,6 +165,23 @@ def test_branches_that_repeat_on_a_site_are_cut(spark, invented):
     assert (got[90].text, got[91].text, got[92].text) == ("", "one two", "kept")
 
 
+def test_names_around_a_page_do_not_hide_its_text(invented):
+    story, menu = invented(60), '<div class="menu">Home</div>'
+    for start, end in (('<form id="aspnetForm" class="search">', "</form>"), ('<div class="content-sidebar-wrap">', "</div>"), ("<head>", "")):
+        assert style_tree.main_text(f"{start}{menu}<article>{story}</article>{end}", set()) == story
+        assert style_tree.main_text(f"{start}{menu}<p>{story}</p>{end}", set()) == story
+    assert style_tree.main_text(f'<div class="sidebar-wrap"><article>short</article></div><div class="comments">{story}</div>', set()) == "short"
+    assert style_tree.main_text(f'<div class="sidebar"><article>teaser</article></div><p>{story}</p>', set()) == story
+
+
+def test_importance_decides_over_names(spark, invented):
+    tags = ["p", "h2", "pre", "ul", "table"]
+    part = lambda i: "".join(f"<{tags[i // 5**k % 5]}>{invented(2)} review {i}</{tags[i // 5**k % 5]}>" for k in range(3))
+    page = lambda i: f'<div class="story">{invented(40)}</div><div class="comment">{part(i)}</div><div class="promo">buy {invented(2)}</div>'
+    rows = spark.createDataFrame([(i, "http://h.x", page(i)) for i in range(60)], "page_id long, url string, html string")
+    assert all(f"review {r.page_id}" in r.text and "buy" not in r.text for r in style_tree.extract_main_text(rows).collect())
+
+
 def test_archives_give_back_their_records(spark, scratch_dir):
     rows = [(i, f"http://x/{i}", f"<p>{i % 7}é</p>" * 50) for i in range(40)] + [(50, None, None), (51, "u", "")]
     archives = warc.write_archives(spark.createDataFrame(rows, "page_id long, url string, html string"), scratch_dir)
