@@ -25,6 +25,25 @@ def _without(docs: DataFrame, rejected: DataFrame) -> DataFrame:
     return docs.join(gone, docs["doc_id"] == gone["gone"], "left_anti")
 
 
+def one_row_for_each_id(docs: DataFrame) -> DataFrame:
+    """``docs`` with the smallest of the rows that share an id; rows without an id all stay."""
+    repeated = cut_lineage(docs.where("doc_id is not null").groupBy("doc_id").count().where("count > 1").select("doc_id"))
+    if repeated.isEmpty():
+        return docs
+    smallest = docs.join(repeated, "doc_id", "left_semi").groupBy("doc_id").agg(F.min(F.struct(*docs.columns)).alias("row"))
+    return cut_lineage(_without(docs, repeated).unionByName(smallest.select("row.*")))
+
+
+def with_ids(docs: DataFrame) -> tuple[DataFrame, int]:
+    """``docs`` with an id for each row that has none, and the greatest id from before, which all ids made here exceed."""
+    greatest = docs.agg(F.max("doc_id")).first()[0] or 0
+    unnamed = docs.where("doc_id is null")
+    if unnamed.isEmpty():
+        return docs, greatest
+    named = cut_lineage(unnamed.withColumn("doc_id", F.lit(greatest + 1) + F.monotonically_increasing_id()))
+    return docs.where("doc_id is not null").unionByName(named), greatest
+
+
 def keep_known_languages(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
     """Documents in a language that labelled ones show; null texts, texts without a letter and letter noise go."""
     return _without(docs, texts_in_no_language(docs))
@@ -37,7 +56,8 @@ def remove_boilerplate_lines(spark: SparkSession, docs: DataFrame, sf_dir: str)
 
 
 def keep_one_of_near_copies(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """The document with the smallest id of each group of near copies."""
+    """The document with the smallest id of each group of near copies, once if its id is repeated."""
+    docs = one_row_for_each_id(docs)
     return _without(docs, similar_documents(docs).where("doc_id <> component_id"))
 
 
@@ -61,8 +81,11 @@ STAGES = [
 
 
 def run(spark: SparkSession, sf_dir: str) -> DataFrame:
-    """The training mix made from the ``documents`` table of a data folder."""
-    docs = read_table(spark, sf_dir, "documents")
+    """The training mix made from the ``documents`` table of a data folder.
+
+    Rows without an id take part like all others, and come back without one.
+    """
+    docs, greatest = with_ids(read_table(spark, sf_dir, "documents"))
     for _, stage in STAGES:
         docs = cut_lineage(stage(spark, docs, sf_dir))
-    return docs
+    return docs.withColumn("doc_id", F.when(F.col("doc_id") <= greatest, F.col("doc_id")))
