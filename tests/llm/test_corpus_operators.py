@@ -210,6 +210,7 @@ def test_neighbours_of_copies_and_odd_vectors(spark):
 
 def test_walks_widen_until_true_neighbours_are_found(spark, monkeypatch):
     monkeypatch.setattr(neighbour_graph, "BEAM", 20)
+    monkeypatch.setattr(neighbour_graph, "DEGREE", 8)
     v = np.random.default_rng(4).normal(size=(3000, 32)).astype(np.float32)
     rows = spark.createDataFrame([(i, x.tolist()) for i, x in enumerate(v)], "vec_id long, embedding array<float>")
     got = {(r.query_id, r.vec_id) for r in neighbour_graph.nearest_neighbours(rows, lambda i: i % 100 == 0).collect()}
