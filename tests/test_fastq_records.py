@@ -4,7 +4,7 @@ import datetime as dt
 
 from pyspark.sql import functions as F
 
-from conftest import assert_frames_equal, duck, frame
+from frames import assert_frames_equal, duck, frame
 from dunlin.operators import pairing
 from dunlin.plans import jobs
 from dunlin.sources import fastq

@@ -2,7 +2,7 @@
 
 import pytest
 
-from conftest import assert_frames_equal, duck, frame
+from frames import assert_frames_equal, duck, frame
 from dunlin.plans import jobs
 from dunlin.plans import sam_reports as rep
 from dunlin.plans.read_qc import base_composition_sql

@@ -6,7 +6,7 @@ from collections import Counter
 import pytest
 from pyspark.sql import functions as F
 
-from conftest import assert_frames_equal, duck, frame
+from frames import assert_frames_equal, duck, frame
 from dunlin.operators import index as idx
 from dunlin.plans import jobs
 from dunlin.plans import read_qc as qc
