@@ -45,7 +45,7 @@ def sam_flag_summary(sam_lines: DataFrame) -> DataFrame:
     )
 
 
-def _header_fields(line: F.Column) -> F.Column:
+def header_fields(line: F.Column) -> F.Column:
     """Header line fields after the record type, as a map from tag to value."""
     parts = F.slice(F.split(line, "\t"), 2, 1 << 20)
     return F.map_from_entries(
@@ -66,7 +66,7 @@ def alignment_summary_by_read_group(sam_lines: DataFrame) -> DataFrame:
     )
     rg = first_shard_header(sam_lines).filter(F.col("line").startswith("@RG\t"))
     # Only the first @RG line per (run, ID) speaks for the read group.
-    rg = rg.select("run", "line_no", _header_fields(F.col("line")).alias("m")).select(
+    rg = rg.select("run", "line_no", header_fields(F.col("line")).alias("m")).select(
         "run", "line_no", F.col("m").getItem("ID").alias("read_group"), F.col("m").getItem("SM").alias("sample")
     )
     w = Window.partitionBy("run", "read_group").orderBy("line_no")
@@ -164,7 +164,7 @@ def mapq_histogram(sam_lines: DataFrame) -> DataFrame:
 def reads_per_contig(sam_lines: DataFrame) -> DataFrame:
     """Per run and contig: aligned and placed-but-unaligned primary records; empty contigs show 0."""
     sq = first_shard_header(sam_lines).filter(F.col("line").startswith("@SQ\t"))
-    sq = sq.select("run", _header_fields(F.col("line")).alias("m")).select(
+    sq = sq.select("run", header_fields(F.col("line")).alias("m")).select(
         "run", F.col("m").getItem("SN").alias("rname"), F.col("m").getItem("LN").cast("long").alias("length")
     ).dropDuplicates(["run", "rname"])
     r = primary_records(sam_lines)
