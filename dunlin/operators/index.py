@@ -68,7 +68,10 @@ def approx_distinct_genome_seeds(seed_index: DataFrame, rsd: float = 0.004) -> D
 
 
 def approx_frequent_genome_seeds(seed_index: DataFrame, cap: int = 1000) -> DataFrame:
-    """Seeds at more than ``cap`` index positions, counted by 64-bit seed hash.
+    """Seeds at more than ``cap`` index positions.
+
+    A saved index holds the count of each seed, so nothing is counted again.
+    Otherwise seeds are counted by 64-bit hash.
 
     Counting hashes instead of seed strings shrinks the shuffle to eight
     bytes per distinct seed and task; a collision can only merge counts of
@@ -76,6 +79,8 @@ def approx_frequent_genome_seeds(seed_index: DataFrame, cap: int = 1000) -> Data
     pass the cap -- a bound proven by counting -- so the frequent hashes are
     broadcast to recover their seed text.
     """
+    if "occurrences" in seed_index.columns:
+        return seed_index.where(F.col("occurrences") > cap).groupBy("seed").agg(F.max("occurrences").alias("est_occurrences"))
     h = seed_index.select(F.xxhash64("seed").alias("h"), "seed")
     frequent = h.groupBy("h").agg(F.count(F.lit(1)).alias("est_occurrences")).filter(
         F.col("est_occurrences") > cap

@@ -25,14 +25,15 @@ def _hit(prefix: str, side: str) -> Column:
     return F.struct(*[F.col(f"{prefix}{f}{side}").alias(f) for f in HIT_FIELDS])
 
 
-def build_sam_records(best: DataFrame, prepared_pairs: DataFrame, contigs: DataFrame) -> DataFrame:
+def build_sam_records(best: DataFrame, prepared_pairs: DataFrame, contigs: DataFrame, keys: tuple[str, ...] = ("r1_file", "pair_id")) -> DataFrame:
     """One record per mate of every prepared pair; unaligned mates included.
 
     ``best`` holds rank-1 placements with ``mate`` (group: 0 pair, 1 or 2 an
     unpaired mate), ``mapq`` and ``second_score``; ``prepared_pairs`` has one
-    row per pair with structs ``m1`` and ``m2`` (``qname, seq, qual``).
+    row per pair with structs ``m1`` and ``m2`` (``qname, seq, qual``).  Both
+    may hold a pair several times, told apart by further ``keys``.
     """
-    pair_keys = ["r1_file", "pair_id"]
+    pair_keys = list(keys)
     b = best.select(
         *pair_keys, "mate", "pair_class", "mapq", _hit("", "1").alias("h1"), _hit("", "2").alias("h2"),
         (F.col("second_score") if "second_score" in best.columns else F.lit(None).cast("int")).alias("xs"),
@@ -110,6 +111,26 @@ def build_sam_records(best: DataFrame, prepared_pairs: DataFrame, contigs: DataF
     return out
 
 
+def build_ranked_records(reported: DataFrame, prepared_pairs: DataFrame, contigs: DataFrame) -> DataFrame:
+    """Records of several placements, with ``rank``: one primary for each mate, all others secondary.
+
+    ``reported`` holds the placements to write, ranked within their groups.
+    Mates of one placement refer to each other.  A mate that aligned by itself
+    refers to the first placement of the other, which is laid beside each of
+    its further ones for that.
+    """
+    pair = ["r1_file", "pair_id"]
+    first = build_sam_records(reported.where("rank = 1"), prepared_pairs, contigs).withColumn("rank", F.lit(1))
+    later = reported.where("rank > 1").withColumn("of", F.col("mate")).withColumn("at", F.col("rank"))
+    alone = later.where("mate > 0").select(*pair, "of", "at")
+    partners = reported.where("rank = 1 and mate > 0").join(alone, pair).where("mate <> of")
+    rows = later.unionByName(partners.select(later.columns))
+    pairs = prepared_pairs.join(rows.select(*pair, "of", "at").distinct(), pair)
+    more = build_sam_records(rows, pairs, contigs, (*pair, "of", "at")).where("of = 0 or of = mate")
+    more = more.withColumn("flag", F.col("flag").bitwiseOR(256)).withColumn("mapq", F.lit(255)).withColumnRenamed("at", "rank").drop("of")
+    return first.unionByName(more)
+
+
 def drop_unaligned(records: DataFrame) -> DataFrame:
     """Records whose read aligned (flag bit 4 unset); an aligned mate of an unaligned read stays."""
     return records.filter((F.col("flag").bitwiseAND(4)) == 0)

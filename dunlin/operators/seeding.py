@@ -13,6 +13,7 @@ from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from dunlin.functions.text import reverse_complement
+from dunlin.session import spread
 
 SEED_KEYS = ("r1_file", "pair_id", "mate", "reverse", "offset")
 MATE_KEYS = ("r1_file", "pair_id", "mate")
@@ -85,26 +86,31 @@ def match_seeds_exact(seeds: DataFrame, index: DataFrame) -> DataFrame:
     return keyed.join(_coded(index), "code").select(*SEED_KEYS, "contig_id", "start")
 
 
-def seed_variants(seeds: DataFrame, seed_len: int = 22) -> DataFrame:
-    """Each read seed and its 3 * seed_len one-base substitutions, with ``mismatches`` 0 or 1."""
-    k = F.explode(F.sequence(F.lit(0), F.lit(4 * seed_len - 1))).alias("_k")
-    v = seeds.select(*SEED_KEYS, "seed", k)
-    pos = (F.col("_k") / 4).cast("int")
-    base = F.substring(F.lit("ACGT"), (F.col("_k") % 4) + 1, 1)
-    subst = v.filter(F.substring("seed", pos + 1, 1) != base).select(
-        *SEED_KEYS, F.overlay("seed", base, pos + 1, F.lit(1)).alias("seed"), F.lit(1).alias("mismatches")
-    )
-    return seeds.select(*SEED_KEYS, "seed", F.lit(0).alias("mismatches")).unionByName(subst)
+def near_codes(codes: DataFrame, seed_len: int = 22) -> DataFrame:
+    """Each ``code`` with itself and the codes of all seeds one base apart as ``near``, and their ``mismatches``.
+
+    A base takes two bits, so the other three bases at a place are the code
+    with these bits flipped in one of three ways.
+    """
+    flips = [0] + [x << (2 * i) for i in range(seed_len) for x in (1, 2, 3)]
+    flip = F.explode(F.lit(flips).cast("array<bigint>")).alias("_flip")
+    return codes.select("code", flip).select("code", F.col("code").bitwiseXOR(F.col("_flip")).alias("near"), (F.col("_flip") != 0).cast("int").alias("mismatches"))
 
 
 def match_seeds_one_mismatch(seeds: DataFrame, index: DataFrame, mismatches: int = 1, seed_len: int = 22) -> DataFrame:
-    """Genome positions whose seed equals a read seed or differs from it in one base."""
+    """Genome positions whose seed equals a read seed or differs from it in one base.
+
+    Reads share many seeds, so neighbours are made and looked up once for each
+    distinct seed; only those found are joined back to the reads.
+    """
     if mismatches not in (0, 1):
         raise ValueError("seed mismatches must be 0 or 1")
     if mismatches == 0:
         return match_seeds_exact(seeds, index).withColumn("mismatches", F.lit(0))
-    variants = seed_variants(seeds, seed_len).withColumn("code", seed_code(F.col("seed")))
-    return variants.join(_coded(index), "code").select(*SEED_KEYS, "contig_id", "start", "mismatches")
+    keyed = seeds.select(*SEED_KEYS, seed_code(F.col("seed")).alias("code"))
+    near = near_codes(spread(keyed.select("code").distinct(), "code"), seed_len)
+    found = near.join(_coded(index).withColumnRenamed("code", "near"), "near").drop("near")
+    return keyed.join(found, "code").select(*SEED_KEYS, "contig_id", "start", "mismatches")
 
 
 def select_seed_candidates(matches: DataFrame, effort: int | None = 15) -> DataFrame:

@@ -30,6 +30,8 @@ from dunlin.session import cut_lineage, spread
 from dunlin.sources import fastq
 
 ALIGNMENT_COLUMNS = sam_records.RECORD_COLUMNS
+#: Up to so many files are named in the scan of the landed lines.
+NAMED_FILES = 500
 
 
 @dataclass
@@ -53,10 +55,14 @@ def lane_files(lanes: DataFrame) -> DataFrame:
 def lane_pairs(fastq_lines: DataFrame, lanes: DataFrame, mode: str = "drop") -> DataFrame:
     """Positional read pairs of the given lanes, from validated records.
 
-    Lines of other files are dropped by a semi-join on the (small) lane file
-    list before any shuffle.
+    Lines of other files are dropped before any shuffle.  The names of a few
+    files go into the scan itself, which then skips most of the table; a long
+    list is joined.
     """
-    lines = fastq_lines.join(lane_files(lanes), "file_name", "left_semi")
+    files = lane_files(lanes)
+    names = [r["file_name"] for r in files.limit(NAMED_FILES + 1).collect()]
+    few = len(names) <= NAMED_FILES
+    lines = fastq_lines.where(F.col("file_name").isin(names)) if few else fastq_lines.join(files, "file_name", "left_semi")
     valid = fastq.validate_fastq_records(fastq.assemble_fastq_records(lines), mode)
     return pair_mates_by_position(valid).join(lanes.select("r1_file"), "r1_file", "left_semi")
 

@@ -8,6 +8,9 @@ tables ``fastq_lines``, ``sample_sheet``, ``reference_lines`` and
 
 from __future__ import annotations
 
+import os
+import uuid
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -22,10 +25,11 @@ from dunlin.options import AlignOptions
 from dunlin.plans import align as al
 from dunlin.plans import iterative as it
 from dunlin.plans import read_qc as qc
-from dunlin.plans import sam_files, shards
+from dunlin.plans import lane_files, lane_rates, pileup, realignment, run_files, sam_files, shards
 from dunlin.plans import sam_reports as rep
 from dunlin.plans import sheet_runs as runs
-from dunlin.session import cut_lineage, read_table, spread
+from dunlin.session import checkpoint_dir, cut_lineage, path_exists, read_table, spread
+from dunlin.sinks.text_files import write_named_files
 from dunlin.streaming import landing as stream
 from dunlin.sources import fastq, genome, sample_sheet
 
@@ -34,6 +38,23 @@ def _t(spark: SparkSession, data_dir: str, name: str) -> DataFrame:
     return read_table(spark, data_dir, name)
 
 
+def _new_table(spark, name):
+    return os.path.join(checkpoint_dir(spark), f"{name}-{uuid.uuid4().hex}")
+
+
+def _saved(spark, lines, name, out=None, overwrite=False):
+    """Write numbered lines to the text files they name in ``file`` and return them as written.
+
+    Files go below ``out``, which must not exist unless ``overwrite`` is set,
+    or a new folder for ``name`` beside the checkpoints.
+    """
+    if out and not overwrite and path_exists(spark, out):
+        raise FileExistsError(f"{out} exists")
+    lines = cut_lineage(lines)
+    write_named_files(lines, out or _new_table(spark, name), overwrite=overwrite)
+    return lines.drop("file")
+
+
 # ---- FASTQ lines, records and pairs -------------------------------------------------------------
 
 def load_fastq_lines(spark, data_dir):
@@ -48,7 +69,10 @@ def assemble_fastq_records(spark, data_dir):
     return records(spark, data_dir)
 
 
-def validate_fastq_records(spark, data_dir, mode="keep"):
+def validate_fastq_records(spark, data_dir, mode="keep", quarantine=None):
+    """Records by ``mode``; drop writes the bad ones to the table ``quarantine``."""
+    if mode == "drop":
+        fastq.quarantined_records(records(spark, data_dir)).write.parquet(quarantine or _new_table(spark, "quarantine"))
     return fastq.validate_fastq_records(records(spark, data_dir), mode)
 
 
@@ -68,10 +92,12 @@ def pair_mates_by_position(spark, data_dir):
     return pairing.pair_mates_by_position(valid_records(spark, data_dir))
 
 
-def pair_mates_strict(spark, data_dir):
+def pair_mates_strict(spark, data_dir, rejected=None):
+    """Pairs of balanced file pairs; the others go to the table ``rejected`` with both record counts."""
     lines = _t(spark, data_dir, "fastq_lines")
     recs = fastq.assemble_fastq_records(lines)
-    balance = pairing.file_pair_balance(recs, fastq.check_fastq_file_integrity(lines))
+    balance = cut_lineage(pairing.file_pair_balance(recs, fastq.check_fastq_file_integrity(lines)))
+    pairing.rejected_file_pairs(balance).write.parquet(rejected or _new_table(spark, "rejected"))
     return pairing.pair_mates_strict(fastq.validate_fastq_records(recs, "drop"), balance)
 
 
@@ -196,14 +222,38 @@ def drop_unaligned_records(spark, data_dir):
     return rep.drop_unaligned_records(_sam(spark, data_dir))
 
 
-def unaligned_pairs_to_fastq(spark, data_dir):
-    return rep.unaligned_pairs_to_fastq(_sam(spark, data_dir))
+def unaligned_pairs_to_fastq(spark, data_dir, out=None, overwrite=False):
+    """Reads of pairs that never aligned, also written as two FASTQ files a run."""
+    reads = cut_lineage(rep.unaligned_pairs_to_fastq(_sam(spark, data_dir)))
+    _saved(spark, run_files.fastq_file_lines(reads), "unaligned", out, overwrite)
+    return reads
 
 
-def merge_sam_shards(spark, data_dir):
-    return rep.merge_sam_shards(_sam(spark, data_dir))
+def merge_sam_shards(spark, data_dir, out=None, overwrite=False):
+    """Merged lines of each run, also written as one SAM file a run."""
+    return _saved(spark, run_files.sam_file_lines(rep.merge_sam_shards(_sam(spark, data_dir))), "merged", out, overwrite)
 
 
+def sort_runs_by_coordinate(spark, data_dir, out=None, overwrite=False):
+    """Lines of each run sorted by genome position, also written as one SAM file a run."""
+    return _saved(spark, run_files.sam_file_lines(run_files.sort_runs_by_coordinate(_sam(spark, data_dir))), "sorted", out, overwrite)
+
+
+def mark_duplicate_pairs(spark, data_dir, out=None, overwrite=False):
+    """Copies of every aligned pair; each run is also written as a SAM file with duplicates flagged."""
+    sam = _sam(spark, data_dir)
+    marked = cut_lineage(run_files.mark_duplicate_pairs(sam))
+    _saved(spark, run_files.sam_file_lines(run_files.lines_with_copies_marked(sam, marked)), "marked", out, overwrite)
+    return marked
+
+
+def genome_coverage_depth(spark, data_dir):
+    return pileup.genome_coverage_depth(_sam(spark, data_dir))
+
+
+def count_alleles_at_variant_sites(spark, data_dir):
+    return pileup.count_alleles_at_variant_sites(_sam(spark, data_dir), _t(spark, data_dir, "reference_lines"))
+
 
 # ---- reads prepared for alignment ------------------------------------------------------------------
 
@@ -247,10 +297,6 @@ def min_score_thresholds(spark, data_dir, func="L,-0.6,-0.6"):
 
 def genome_index(spark, data_dir, opts: AlignOptions = AlignOptions(), rebuild: bool = False):
     """Load the saved index of the landed FASTA, building and saving it on first use."""
-    import os
-
-    from dunlin.session import checkpoint_dir
-
     return idx.load_or_build_index(_t(spark, data_dir, "reference_lines"), os.path.join(checkpoint_dir(spark), "index"),
                                    opts.seed_len, opts.stride, opts.overlap, rebuild=rebuild)
 
@@ -274,10 +320,6 @@ def build_reference_index(spark, data_dir, out_dir=None):
 
 
 def save_and_load_index(spark, data_dir, out_dir=None):
-    from dunlin.session import checkpoint_dir
-    import os
-    import uuid
-
     g = idx.build_genome_index(_t(spark, data_dir, "reference_lines"))
     path = out_dir or os.path.join(checkpoint_dir(spark), f"index-{uuid.uuid4().hex}")
     idx.save_index(g, path)
@@ -406,17 +448,22 @@ def approx_frequent_read_seeds(spark, data_dir):
 
 
 def approx_frequent_genome_seeds(spark, data_dir, cap=1000):
-    return idx.approx_frequent_genome_seeds(seed_index(spark, data_dir), cap)
+    return idx.approx_frequent_genome_seeds(genome_index(spark, data_dir).seeds, cap)
 
 
 # ---- shards -----------------------------------------------------------------------------------------
 
-def write_sam_shards(spark, data_dir, n=4):
-    return shards.shard_sam_run_lines(merge_sam_shards(spark, data_dir), n)
+def write_sam_shards(spark, data_dir, n=4, out=None, overwrite=False):
+    """Lines of up to ``n`` shards a run, also written as one SAM file each."""
+    merged = cut_lineage(rep.merge_sam_shards(_sam(spark, data_dir)))
+    lines = shards.shard_sam_run_lines(merged, n)
+    return _saved(spark, lines.withColumn("file", F.format_string("%s/%s-%05d.sam", "run", "run", "shard")), "shards", out, overwrite)
 
 
-def stage_fastq_shards(spark, data_dir, n=8):
-    return shards.stage_fastq_shards(pair_mates_by_position(spark, data_dir), n)
+def stage_fastq_shards(spark, data_dir, n=8, out=None, overwrite=False):
+    """Lines of ``n`` shards of read pairs, also written as one FASTQ file for each shard and mate."""
+    lines = shards.stage_fastq_shards(pair_mates_by_position(spark, data_dir), n)
+    return _saved(spark, lines.withColumn("file", F.format_string("reads_R%d_%05d.fastq", "mate", "shard")), "staged", out, overwrite)
 
 
 # ---- whole alignment jobs ---------------------------------------------------------------------------
@@ -425,18 +472,12 @@ def _sheet_inputs(spark, data_dir):
     return _t(spark, data_dir, "fastq_lines"), _t(spark, data_dir, "sample_sheet"), genome_index(spark, data_dir)
 
 
-def align_sample_sheet(spark, data_dir):
+def align_sample_sheet(spark, data_dir, table=None):
+    """Align all usable lanes into a table partitioned by sample, with its ledger of lanes and rejected sheet rows."""
     fq, sheet, g = _sheet_inputs(spark, data_dir)
-    return runs.align_sample_sheet(fq, sheet, g)
-
-
-def _new_table(spark, name):
-    import os
-    import uuid
-
-    from dunlin.session import checkpoint_dir
-
-    return os.path.join(checkpoint_dir(spark), f"{name}-{uuid.uuid4().hex}")
+    table = table or _new_table(spark, "lanes")
+    runs.sync_sample_sheet(fq, sheet, g, table, lanes_per_commit=64)
+    return runs.read_lane_table(spark, table)
 
 
 def resume_interrupted_alignment(spark, data_dir, table=None, lanes_per_commit=2):
@@ -458,13 +499,40 @@ def upsert_rerun_alignments(spark, data_dir, table=None):
     return runs.read_lane_table(spark, table)
 
 
-def _first_usable_lane(spark, data_dir):
-    return usable_lanes(spark, data_dir).agg(F.min("r1_file")).collect()[0][0]
+def _first_clean_lane(spark, data_dir):
+    """The first usable lane without a bad record in either file."""
+    bad = fastq.quarantined_records(records(spark, data_dir)).select(F.col("file_name").alias("bad")).distinct()
+    lanes = usable_lanes(spark, data_dir)
+    return lanes.join(bad, F.col("bad").isin(F.col("r1_file"), F.col("r2_file")), "left_anti").agg(F.min("r1_file")).first()[0]
 
 
-def align_fastq_files_to_sam(spark, data_dir, r1_file=None):
+def align_fastq_files_to_sam(spark, data_dir, r1_file=None, mode="fail", out=None, overwrite=False):
+    """Lines of one lane's SAM file, also written; a bad record stops the job unless ``mode`` is drop."""
     fq, sheet, g = _sheet_inputs(spark, data_dir)
-    return sam_files.lane_sam_lines(fq, sheet, g, r1_file or _first_usable_lane(spark, data_dir), mode="drop")
+    lines = sam_files.lane_sam_lines(fq, sheet, g, r1_file or _first_clean_lane(spark, data_dir), mode=mode)
+    return _saved(spark, lines.withColumn("file", F.lit("lane.sam")), "lane", out, overwrite)
+
+
+def align_with_secondary_records(spark, data_dir, k=3, out=None, overwrite=False):
+    """Records of up to ``k`` placements of each pair or lone mate, all for None; also one SAM file a lane."""
+    opts = lane_files.options_for(AlignOptions(), k)
+    ln = cut_lineage(lanes(spark, data_dir))
+    run, g = _run(spark, data_dir, opts, ln)
+    found = cut_lineage(lane_files.ranked_records(run, g, k, opts.score_min))
+    _saved(spark, lane_files.sam_file_names(lane_files.lane_file_lines(found, ln, g.contigs, opts)), "ranked", out, overwrite)
+    return found.select(*sr.RECORD_COLUMNS, "rank")
+
+
+def alignment_rate_by_lane(spark, data_dir):
+    return lane_rates.alignment_rate_by_lane(align_read_pairs(spark, data_dir), lanes(spark, data_dir))
+
+
+def realign_earlier_runs(spark, data_dir, out=None):
+    """Old and new place of every recorded mate; the new records are written as a table of SAM lines."""
+    g = genome_index(spark, data_dir)
+    compared, found = realignment.realign_runs(_sam(spark, data_dir), g)
+    realignment.run_shard_lines(found, g.contigs).write.parquet(out or _new_table(spark, "realigned"))
+    return compared
 
 
 def sampled_alignment_rate(spark, data_dir, fraction=0.01):

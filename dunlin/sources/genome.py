@@ -180,11 +180,15 @@ def tile_reference_contigs(reference_lines: DataFrame, stride: int = 1000, overl
 
 
 def tiles_from_lines(seq: DataFrame, stride: int, overlap: int) -> DataFrame:
-    """Assemble tiles from positioned sequence lines (see ``genome_lines``)."""
+    """Assemble tiles from positioned sequence lines (see ``genome_lines``).
+
+    Lines are first cut into chunks in one sweep each, so a contig on a single
+    line takes time in proportion to its length.
+    """
     bases = F.regexp_replace(F.upper(F.regexp_replace("line", BLANKS, "")), "[^ACGT]", "N")
-    lines = seq.filter(F.col("contig_id").isNotNull() & (F.col("n") > 0)).select(
-        "contig_id", "offset", "n", bases.alias("b")
-    )
+    chunks = F.posexplode(F.regexp_extract_all(bases, F.lit(f".{{1,{stride}}}"), 0)).alias("_i", "b")
+    lines = seq.filter(F.col("contig_id").isNotNull() & (F.col("n") > 0)).select("contig_id", "offset", chunks)
+    lines = lines.select("contig_id", (F.col("offset") + F.col("_i") * stride).alias("offset"), F.length("b").cast("long").alias("n"), "b")
     t_min = F.greatest(F.lit(0).cast("long"), F.floor((F.col("offset") - overlap) / stride).cast("long"))
     t_max = F.floor((F.col("offset") + F.col("n") - 1) / stride).cast("long")
     pieces = spread(lines, "contig_id", "offset").select(

@@ -11,7 +11,25 @@ from dunlin.operators import index as idx
 from dunlin.plans import jobs
 from dunlin.plans import read_qc as qc
 from dunlin.plans import sam_reports
-from dunlin.sinks.text_files import write_line_files
+
+
+def text_below(folder):
+    """Text of each file below ``folder``."""
+    found = {}
+    for path, _, files in os.walk(folder):
+        for f in files:
+            if not f.startswith("."):
+                with open(os.path.join(path, f)) as text:
+                    found[os.path.relpath(os.path.join(path, f), folder)] = text.read()
+    return found
+
+
+def by_file(lines, name):
+    """Text of each file that numbered lines make, named by ``name``."""
+    found = {}
+    for r in sorted(lines.collect(), key=lambda r: r.line_no):
+        found[name(r)] = found.get(name(r), "") + r.line + "\n"
+    return found
 
 
 def test_sam_shards_keep_every_record_once(spark, small_dir, scratch_dir):
@@ -27,14 +45,35 @@ def test_sam_shards_keep_every_record_once(spark, small_dir, scratch_dir):
         numbers = shards.groupBy("run", "shard").agg(F.count(F.lit(1)).alias("c"), F.max("line_no").alias("m"))
         assert numbers.filter(F.col("m") != F.col("c") - 1).count() == 0
     out = os.path.join(scratch_dir, "sam")
-    write_line_files(jobs.write_sam_shards(spark, small_dir, 2), out, ["run", "shard"])
-    with pytest.raises(Exception):
-        write_line_files(jobs.write_sam_shards(spark, small_dir, 2), out, ["run", "shard"])
+    lines = jobs.write_sam_shards(spark, small_dir, 2, out)
+    assert text_below(out) == by_file(lines, lambda r: f"{r.run}/{r.run}-{r.shard:05d}.sam")
+    with pytest.raises(FileExistsError):
+        jobs.write_sam_shards(spark, small_dir, 2, out)
+
+
+def test_runs_become_one_file_each(spark, small_dir, scratch_dir):
+    for job in (jobs.merge_sam_shards, jobs.sort_runs_by_coordinate):
+        out = os.path.join(scratch_dir, job.__name__)
+        lines = job(spark, small_dir, out)
+        assert text_below(out) == by_file(lines, lambda r: f"{r.run}.sam")
+        with pytest.raises(FileExistsError):
+            job(spark, small_dir, out)
+    out = os.path.join(scratch_dir, "unaligned")
+    reads = {(r.run, r.mate, r.name, r.seq, r.qual) for r in jobs.unaligned_pairs_to_fastq(spark, small_dir, out).collect()}
+    found, names = set(), {}
+    for file, text in text_below(out).items():
+        run, mate = file.removesuffix("_001.fastq").rsplit("_R", 1)
+        records = list(zip(*[iter(text.split("\n")[:-1])] * 4))
+        found |= {(run, int(mate), name, seq, qual) for name, seq, _, qual in records}
+        names.setdefault(run, []).append([name[:-2] for name, *_ in records])
+    assert found == reads and all(a == b for a, b in names.values())
 
 
 def test_fastq_shards_read_back_as_the_same_pairs(spark, small_dir, scratch_dir):
     pairs = jobs.pair_mates_by_position(spark, small_dir)
-    lines = jobs.stage_fastq_shards(spark, small_dir, 3)
+    out = os.path.join(scratch_dir, "staged")
+    lines = jobs.stage_fastq_shards(spark, small_dir, 3, out)
+    assert text_below(out) == by_file(lines, lambda r: f"reads_R{r.mate}_{r.shard:05d}.fastq")
     assert lines.groupBy("shard", "mate", "line_no").count().filter("count > 1").count() == 0
     from dunlin.operators.pairing import pair_mates_by_position
     from dunlin.sources import fastq
