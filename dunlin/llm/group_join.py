@@ -1,18 +1,18 @@
 """Similarity join of documents on word shingles through groups of documents.
 
 Comparing each set with each other set is out of reach, so sets that look
-alike are put in groups first.  The tokens of the matrix are fingerprints,
-each mixing a few shingles that random orders rank first in a set: similar
-sets share many of them, sets with one passage in common few or none.  Each
-token names the group it belongs to, a group being led by the member closest
-to what its members have in common.  The number of a document's tokens that
-fall in a group's token union bounds their likeness, and only groups over the
-bound are opened, that is compared on whole shingle sets.
-
-A leader can be unlike two members that are like each other.  So where the
-members of a group end up in several components, those outside its largest
-one are also held against the rest of the group, first by sketches of fixed
-size and then, where these agree enough, on whole shingle sets.
+alike are put in groups first.  Fingerprints, each mixing a few shingles that
+random orders rank first in a set, name the groups: similar sets share many of
+them, sets with one passage in common few or none.  A group is a matrix of the
+sets at its head and keeps the union of their shingles.  What a set has in
+common with that union bounds its likeness to every head, and only a group over
+the bound is opened, that is searched for the heads that are similar.
+
+At first each group has one head, its leader, the set closest to what the group
+has in common.  A leader can be unlike two sets that are like each other.  So
+where a fingerprint is held in several components, the sets outside its largest
+one head groups of their own, and all that share fingerprints with them are
+held against these.
 """
 
 from __future__ import annotations
@@ -29,129 +29,137 @@ from dunlin.llm.id_marks import rows_with_ids
 from dunlin.llm.words import shingle_set
 from dunlin.session import cut_lineage, read_table
 
-#: Similar sets agree in a token with probability 0.8^4 = 0.41 at least, so of 52 tokens fewer than MIN_SHARED agree once in 10^10 pairs.
-TOKENS, RANKS = 52, 4
+#: Similar sets agree in a fingerprint with probability 0.8^4 = 0.41 at least, so of 52 fewer than MIN_SHARED agree once in 10^10 pairs.
+FINGERPRINTS, RANKS = 52, 4
 MIN_SHARED = 2
-#: Least equal bytes in the sketches of two sets; similar sets have fewer once in 10^10 pairs.
-MIN_AGREED = 124
-#: Documents compared with one copy of a group's leader; larger groups are split.
+#: Documents compared with one copy of a group's heads; larger groups are split.
 SLICE = 500
+#: Shingles of the heads of one group, about; where more sets are heads, there are more groups.
+HEAD_SHINGLES = 500_000
 
 _draw = np.random.default_rng(11)
-_TIMES = _draw.integers(0, 2**32, TOKENS * RANKS, dtype=np.uint32) | np.uint32(1)
-_PLUS = _draw.integers(0, 2**32, TOKENS * RANKS, dtype=np.uint32)
-_FOLD = _draw.integers(0, 2**63, (TOKENS, RANKS), dtype=np.uint64) * np.uint64(2) + np.uint64(1)
+_TIMES = _draw.integers(0, 2**32, FINGERPRINTS * RANKS, dtype=np.uint32) | np.uint32(1)
+_PLUS = _draw.integers(0, 2**32, FINGERPRINTS * RANKS, dtype=np.uint32)
+_FOLD = _draw.integers(0, 2**63, (FINGERPRINTS, RANKS), dtype=np.uint64) * np.uint64(2) + np.uint64(1)
 
 
-def group_tokens(shingles: np.ndarray) -> tuple[np.ndarray, bytes]:
-    """The set's tokens, ``TOKENS`` fingerprints of ``RANKS`` shingles each, and its sketch, a byte of each such shingle."""
+def fingerprints(shingles: np.ndarray) -> np.ndarray:
+    """``FINGERPRINTS`` numbers that each mix ``RANKS`` shingles of the set."""
     x = (shingles >> np.uint64(32)).astype(np.uint32)[:, None]
-    least = np.full(TOKENS * RANKS, 2**32 - 1, np.uint32)
+    least = np.full(FINGERPRINTS * RANKS, 2**32 - 1, np.uint32)
     for at in range(0, len(x), 2048):
         np.minimum(least, (x[at : at + 2048] * _TIMES + _PLUS).min(axis=0), out=least)
-    mixed = ((least.reshape(TOKENS, RANKS).astype(np.uint64) + np.uint64(1)) * _FOLD).sum(axis=1, dtype=np.uint64)
-    return ((mixed ^ (mixed >> np.uint64(29))) * _FOLD[:, 0]).view(np.int64), least.astype(np.uint8).tobytes()
+    mixed = ((least.reshape(FINGERPRINTS, RANKS).astype(np.uint64) + np.uint64(1)) * _FOLD).sum(axis=1, dtype=np.uint64)
+    return ((mixed ^ (mixed >> np.uint64(29))) * _FOLD[:, 0]).view(np.int64)
 
 
-def similar(a: np.ndarray, b: np.ndarray, percent: int) -> bool:
-    """Whether two sorted shingle sets have at least ``percent`` of their union in common."""
-    if 100 * min(len(a), len(b)) < percent * max(len(a), len(b)):
-        return False
-    common = len(np.intersect1d(a, b, assume_unique=True))
-    return 100 * common >= percent * (len(a) + len(b) - common)
+class Group:
+    """Shingle sets at the head of a group, their union, and the heads that hold each shingle of it."""
+
+    def __init__(self, sets: list[np.ndarray]):
+        self.sizes = np.array([len(s) for s in sets])
+        shingles = np.concatenate(sets)
+        order = np.argsort(shingles, kind="stable")
+        self.holders = np.repeat(np.arange(len(sets)), self.sizes)[order]
+        self.union, self.first, self.held = np.unique(shingles[order], return_index=True, return_counts=True)
+
+    def similar(self, s: np.ndarray, percent: int) -> np.ndarray:
+        """Places of the heads that have at least ``percent`` of their union with ``s`` in common with it."""
+        at = np.minimum(np.searchsorted(self.union, s), len(self.union) - 1)
+        at = at[self.union[at] == s]
+        if 100 * len(at) < percent * len(s):
+            return np.empty(0, np.int64)
+        held = self.held[at]
+        inside = np.arange(held.sum()) - np.repeat(np.cumsum(held) - held, held)
+        common = np.bincount(self.holders[np.repeat(self.first[at], held) + inside], minlength=len(self.sizes))
+        return np.flatnonzero(100 * common >= percent * (self.sizes + len(s) - common))
 
 
 def _described(batches):
     for rows in batches:
-        sizes, keys, tokens, sketches = [], [], [], []
-        for text in rows["text"]:
-            s = shingle_set(text)
-            sizes.append(len(s))
-            keys.append(hashlib.blake2b(s.tobytes(), digest_size=16).digest() if len(s) else None)
-            found, sketch = group_tokens(s) if len(s) else (None, None)
-            tokens.append(found)
-            sketches.append(sketch)
-        yield pd.DataFrame({"doc_id": rows["doc_id"], "n_shingles": sizes, "set_key": keys, "tokens": tokens, "sketch": sketches})
-
-
-def _group_links(leaders: DataFrame, texts: DataFrame, percent: int) -> DataFrame:
-    """Links between leaders and those documents of their groups that are similar to them.
-
-    Slices of a group stream past one copy of the leader's set, so neither a
-    large group nor a long text repeated in it fills a task.
+        sets = [shingle_set(text) for text in rows["text"]]
+        yield pd.DataFrame({
+            "doc_id": rows["doc_id"],
+            "n_shingles": [len(s) for s in sets],
+            "set_key": [hashlib.blake2b(s.tobytes(), digest_size=16).digest() if len(s) else None for s in sets],
+            "prints": [fingerprints(s) if len(s) else None for s in sets],
+        })
+
+
+def _group_links(heads: DataFrame, members: DataFrame, texts: DataFrame, percent: int) -> DataFrame:
+    """Links ``a``, ``b`` that join the components of similar heads and members of a group.
+
+    Both tables have ``home`` and ``block``, which name a group, ``doc_id`` and
+    ``component``.  Slices of a group stream past one copy of its heads, so
+    neither a large group nor a long text repeated in it fills a task.  What a
+    slice has joined is not linked again: it gives fewer links than it has rows.
     """
-    parts = leaders.groupBy("leader").agg(F.ceil(F.count("*") / SLICE).alias("parts"))
-    members = leaders.join(parts, "leader").select("leader", F.pmod(F.xxhash64("doc_id"), F.col("parts")).alias("part"), F.lit(1).alias("role"), "doc_id")
-    heads = parts.select(
-        "leader", F.explode(F.sequence(F.lit(0).cast("long"), F.col("parts") - 1)).alias("part"), F.lit(0).alias("role"), F.col("leader").alias("doc_id")
-    )
-    needed = cut_lineage(members.unionByName(heads))
-    together = needed.join(rows_with_ids(texts, needed), "doc_id").select("leader", "part", "role", "doc_id", "text")
+    parts = members.groupBy("home", "block").agg(F.ceil(F.count("*") / SLICE).alias("parts"))
+    sliced = members.join(parts, ["home", "block"]).withColumn("part", F.pmod(F.xxhash64("doc_id"), "parts")).withColumn("role", F.lit(1))
+    copies = heads.join(parts, ["home", "block"]).withColumn("part", F.explode(F.sequence(F.lit(0).cast("long"), F.col("parts") - 1)))
+    needed = cut_lineage(sliced.drop("parts").unionByName(copies.drop("parts").withColumn("role", F.lit(0))))
+    cell = ["home", "block", "part"]
+    together = needed.join(rows_with_ids(texts, needed), "doc_id").select(*cell, "role", "doc_id", "component", "text")
 
     def compare(batches):
-        group, sets = None, []
+        here, ids, sets, labels, group, joined = None, [], [], [], None, {}
         for rows in batches:
             found = []
-            for leader, part, role, doc, text in rows.itertuples(index=False):
-                if (leader, part) != group:
-                    group, sets = (leader, part), []
+            for home, block, part, role, doc, component, text in rows.itertuples(index=False):
+                if (home, block, part) != here:
+                    here, ids, sets, labels, group, joined = (home, block, part), [], [], [], None, {}
                 s = shingle_set(text)
+                if not len(s):
+                    continue
                 if role == 0:
+                    ids.append(doc)
                     sets.append(s)
-                elif any(similar(s, other, percent) for other in sets):
-                    found.append((doc, leader))
+                    labels.append(component)
+                    continue
+                if group is None:
+                    group, sets, labels = Group(sets), [], np.array(labels)
+                while component in joined:
+                    component = joined[component]
+                for head in group.similar(s, percent):
+                    other = labels[head]
+                    if other != component:
+                        found.append((doc, ids[head]))
+                        joined[other] = component
+                        labels[labels == other] = component
             yield pd.DataFrame(found, columns=["a", "b"], dtype="int64")
 
-    return together.repartition("leader", "part").sortWithinPartitions("leader", "part", "role").mapInPandas(compare, "a long, b long")
+    return together.repartition(*cell).sortWithinPartitions(*cell, "role").mapInPandas(compare, "a long, b long")
 
 
-def _agreeing(batches):
-    """Pairs of a group's outsiders with members of other components whose sketches agree."""
-    cell, heads, sketches = None, [], None
-    for rows in batches:
-        found = []
-        for (token, block, part, role), some in rows.groupby(["token", "block", "part", "role"], sort=False):
-            if (token, block, part) != cell:
-                cell, heads, sketches = (token, block, part), [], None
-            if role == 0:
-                heads, sketches = [*heads, some], None
-                continue
-            if sketches is None:
-                heads = [pd.concat(heads)]
-                sketches = np.stack([np.frombuffer(x, np.uint8) for x in heads[0]["sketch"]])
-            ids, components = heads[0]["doc_id"].to_numpy(), heads[0]["component"].to_numpy()
-            for doc, component, sketch in zip(some["doc_id"], some["component"], some["sketch"]):
-                alike = (sketches == np.frombuffer(sketch, np.uint8)).sum(axis=1) >= MIN_AGREED
-                found += [(min(doc, a), max(doc, a)) for a in ids[alike & (components != component)]]
-        yield pd.DataFrame(found, columns=["leader", "doc_id"], dtype="int64").drop_duplicates()
-
-
-def _pairs_between_components(matrix: DataFrame, sketches: DataFrame, components: DataFrame) -> DataFrame:
-    """Pairs ``leader``, ``doc_id`` that share a token and may be similar, but are in different components.
-
-    In each group the members outside its largest component are cut into
-    blocks and the whole group into parts; each part streams past each block.
+def _links_between_components(matrix: DataFrame, groups: DataFrame, components: DataFrame, texts: DataFrame, percent: int) -> DataFrame:
+    """Links between similar sets that share fingerprints, but are in different components.
+
+    Of each fingerprint's holders, those outside its largest component become
+    heads.  A head's home is the most central leader that it shares a
+    fingerprint with, so heads that are alike meet in few groups, and a set is
+    held against a group once, however many heads it resembles.
     """
-    held = matrix.join(components, matrix["doc_id"] == components["node"], "left").select("token", "doc_id", F.coalesce("component", "doc_id").alias("component"))
-    counts = held.groupBy("token", "component").count()
-    groups = counts.groupBy("token").agg(
-        F.max(F.struct("count", "component")).alias("largest"), F.sum("count").alias("members"), F.count("*").alias("components")
+    held = matrix.join(components, matrix["doc_id"] == components["node"], "left").select(
+        "print", "doc_id", "n_shingles", F.coalesce("component", "doc_id").alias("component")
     )
-    mixed = groups.where("components > 1").select(
-        "token",
-        F.col("largest.component").alias("main"),
-        F.ceil((F.col("members") - F.col("largest.count")) / SLICE).alias("blocks"),
-        F.ceil(F.col("members") / (10 * SLICE)).alias("parts"),
+    counts = held.groupBy("print", "component").count()
+    mixed = counts.groupBy("print").agg(F.max(F.struct("count", "component"))["component"].alias("main"), F.count("*").alias("components"))
+    rows = cut_lineage(held.join(mixed.where("components > 1"), "print").join(groups, "print"))
+    outside = rows.where("component <> main")
+    heads = outside.groupBy("doc_id").agg(
+        F.first("component").alias("component"), F.first("n_shingles").alias("n_shingles"), F.min(F.struct("order", "leader"))["leader"].alias("home")
     )
-    rows = cut_lineage(held.join(mixed, "token"))
-    place = F.xxhash64("doc_id", "token")
-    every = rows.withColumn("part", F.pmod(place, "parts")).withColumn("block", F.explode(F.sequence(F.lit(0).cast("long"), F.col("blocks") - 1)))
-    outside = rows.where("component <> main").withColumn("block", F.pmod(place, "blocks"))
-    outside = outside.withColumn("part", F.explode(F.sequence(F.lit(0).cast("long"), F.col("parts") - 1)))
-    cells = outside.withColumn("role", F.lit(0)).unionByName(every.withColumn("role", F.lit(1)))
-    cells = cells.join(sketches, "doc_id").select("token", "block", "part", "role", "doc_id", "component", "sketch")
-    ordered = cells.repartition("token", "block", "part").sortWithinPartitions("token", "block", "part", "role")
-    return ordered.mapInPandas(_agreeing, "leader long, doc_id long").distinct()
+    blocks = heads.groupBy("home").agg(F.ceil(F.sum("n_shingles") / HEAD_SHINGLES).alias("blocks"))
+    heads = cut_lineage(heads.join(blocks, "home").select("home", F.pmod(F.xxhash64("doc_id"), "blocks").alias("block"), "doc_id", "component"))
+    met = rows.select("print", "doc_id").join(heads, "doc_id").groupBy("print", "home", "block").agg(
+        F.min("component").alias("least"), F.max("component").alias("most")
+    )
+    members = (
+        rows.select("print", "doc_id", "component").join(met, "print").where("component <> least or component <> most")
+        .groupBy("home", "block", "doc_id").agg(F.first("component").alias("component"), F.count("*").alias("shared"))
+        .where(F.col("shared") >= MIN_SHARED).drop("shared")
+    )
+    return _group_links(heads, cut_lineage(members), texts, percent)
 
 
 def similar_documents(docs: DataFrame, percent: int = 80, text: str = "text", doc: str = "doc_id") -> DataFrame:
@@ -167,28 +175,24 @@ def similar_documents(docs: DataFrame, percent: int = 80, text: str = "text", do
     part and has a null component.
     """
     slim = docs.select(F.col(doc).cast("long").alias("doc_id"), F.col(text).alias("text"))
-    sets = cut_lineage(slim.mapInPandas(_described, "doc_id long, n_shingles long, set_key binary, tokens array<long>, sketch binary"))
-    distinct = (
-        sets.where("set_key is not null and doc_id is not null").groupBy("set_key").agg(F.min("doc_id").alias("first"), F.min_by("tokens", "doc_id").alias("tokens"), F.min_by("sketch", "doc_id").alias("sketch"))
+    sets = cut_lineage(slim.mapInPandas(_described, "doc_id long, n_shingles long, set_key binary, prints array<long>"))
+    distinct = sets.where("set_key is not null and doc_id is not null").groupBy("set_key").agg(
+        F.min("doc_id").alias("first"), F.min("n_shingles").alias("n_shingles"), F.min_by("prints", "doc_id").alias("prints")
     )
-    tokens = distinct.select(F.explode("tokens").alias("token"), F.col("first").alias("doc_id"))
-    shared = tokens.groupBy("token").agg(F.count("*").alias("held")).where("held > 1")
-    matrix = cut_lineage(tokens.join(shared, "token"))
+    prints = distinct.select(F.explode("prints").alias("print"), F.col("first").alias("doc_id"), "n_shingles")
+    shared = prints.groupBy("print").agg(F.count("*").alias("held")).where("held > 1")
+    matrix = cut_lineage(prints.join(shared, "print"))
     central = matrix.groupBy("doc_id").agg(F.sum("held").alias("weight"))
-    groups = (
-        matrix.join(central, "doc_id")
-        .groupBy("token")
-        .agg(F.min(F.struct((-F.col("weight")).alias("order"), F.col("doc_id").alias("id")))["id"].alias("leader"))
-    )
-    opened = cut_lineage(
-        matrix.join(groups, "token").where("doc_id <> leader").groupBy("doc_id", "leader").count().where(F.col("count") >= MIN_SHARED).drop("count")
-    )
-    links = _group_links(opened, slim, percent)
+    first = F.min(F.struct((-F.col("weight")).alias("order"), F.col("doc_id").alias("id")))
+    groups = cut_lineage(matrix.join(central, "doc_id").groupBy("print").agg(first.alias("first")).select("print", "first.order", F.col("first.id").alias("leader")))
+    members = matrix.join(groups, "print").where("doc_id <> leader").groupBy("doc_id", F.col("leader").alias("home")).count().where(F.col("count") >= MIN_SHARED)
+    members = cut_lineage(members.select("home", F.lit(0).cast("long").alias("block"), "doc_id", F.col("doc_id").alias("component")))
+    leaders = members.select("home", "block", F.col("home").alias("doc_id"), F.col("home").alias("component")).distinct()
+    links = _group_links(leaders, members, slim, percent)
     repeated = sets.where("set_key is not null").join(distinct.select("set_key", "first"), "set_key").where("doc_id <> first")
     components = connected_components(links.unionByName(repeated.select(F.col("doc_id").alias("a"), F.col("first").alias("b"))))
 
-    between = cut_lineage(_pairs_between_components(matrix, distinct.select(F.col("first").alias("doc_id"), "sketch"), components))
-    joined = _group_links(between, slim, percent)
+    joined = _links_between_components(matrix, groups, components, slim, percent)
     for end in ("a", "b"):
         joined = joined.join(components, joined[end] == components["node"], "left").withColumn(end, F.coalesce("component", end)).select("a", "b")
     merged = connected_components(joined).select(F.col("node").alias("old"), F.col("component").alias("new"))

@@ -45,12 +45,12 @@ def test_groups_equal_comparison_of_all_pairs(spark, invented):
         rows.append((i, " ".join(words), "en", "a"))
     rows += [(100 + i, " ".join(base[:40]) + " " + invented(30 + i), "en", "b") for i in range(30)]
     rows += [(200, None, None, None), (201, "", "en", "a"), (202, "A b", "en", "a"), (203, "a B", "en", "a"), (0, rows[0][1], "en", "a")]
-    sets = {r[0]: shingle_set(r[1]) for r in rows}
+    sets = {r[0]: set(shingle_set(r[1]).tolist()) for r in rows}
     want = {i: i for i in sets}
     for _ in range(4):
         for a in sets:
             for b in sets:
-                if len(sets[a]) and len(sets[b]) and group_join.similar(sets[a], sets[b], 80):
+                if 100 * len(sets[a] & sets[b]) >= 80 * len(sets[a] | sets[b]) > 0:
                     want[a] = want[b] = min(want[a], want[b])
     got = group_join.similar_documents(docs(spark, rows)).collect()
     assert len(got) == len(rows)
@@ -60,13 +60,22 @@ def test_groups_equal_comparison_of_all_pairs(spark, invented):
 
 def test_similar_members_of_a_group_meet_without_their_leader(spark, invented):
     words = invented(200).split()
-    texts = {1: words, 2: [*words[:-1], "changed"], 3: words[::-1], 4: [*words[1:], "longer"]}
-    described = {k: group_join.group_tokens(shingle_set(" ".join(v))) for k, v in texts.items()}
-    matrix = spark.createDataFrame([(7, k) for k in texts], "token long, doc_id long")
-    sketches = spark.createDataFrame([(k, bytearray(v[1])) for k, v in described.items()], "doc_id long, sketch binary")
+    rows = {1: words, 2: [*words[:-1], "changed"], 3: words[::-1], 4: [*words[1:], "longer"]}
+    texts = spark.createDataFrame([(k, " ".join(v)) for k, v in rows.items()], "doc_id long, text string")
+    matrix = spark.createDataFrame([(p, k, 196) for p in (7, 8) for k in rows], "print long, doc_id long, n_shingles long")
+    groups = spark.createDataFrame([(7, -4, 3), (8, -4, 3)], "print long, order long, leader long")
     components = spark.createDataFrame([(1, 1), (4, 1)], "node long, component long")
-    got = group_join._pairs_between_components(matrix, sketches, components).collect()
-    assert sorted((r.leader, r.doc_id) for r in got) == [(1, 2), (2, 4)]
+    got = group_join._links_between_components(matrix, groups, components, texts, 80).collect()
+    assert len(got) == 1 and {got[0].a, got[0].b} in ({1, 2}, {2, 4})
+
+
+def test_a_group_finds_the_heads_that_resemble_a_set():
+    draw = np.random.default_rng(4)
+    sets = [np.unique(draw.integers(0, 60, n).astype(np.uint64)) for n in draw.integers(1, 150, 80)]
+    group = group_join.Group(sets[:40])
+    for s in sets:
+        want = [k for k, other in enumerate(sets[:40]) if 100 * len({*s} & {*other}) >= 80 * len({*s} | {*other})]
+        assert group.similar(s, 80).tolist() == want
 
 
 def test_marks_keep_every_row_with_a_wanted_id(spark):
