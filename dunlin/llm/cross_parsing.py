@@ -95,7 +95,11 @@ class CrossParser:
         for k, (c, _) in enumerate(sorted(seen.items(), key=lambda x: (-x[1], x[0]))[:LETTERS], 1):
             self.code[ord(c)] = k
         self.languages = [name for name, _ in samples]
-        self.tables = [_suffix_automaton(self.coded(text).tolist()) for _, text in samples]
+        coded = [self.coded(text) for _, text in samples]
+        self.tables = [_suffix_automaton(c.tolist()) for c in coded]
+        # A phrase names a place in the sample or a letter; that takes more bits the longer the sample is.
+        bits = np.log2([len(c) + CODES for c in coded])
+        self.weights = bits / bits.max(initial=1)
 
     def coded(self, text: str) -> np.ndarray:
         """Letter codes of a text, with one gap for each run of other characters."""
@@ -110,13 +114,14 @@ class CrossParser:
         for k, table in enumerate(self.tables):
             flat, root = table.ravel(), np.maximum(table[0], 0)
             state = np.zeros(lanes.shape[0], np.intp)
-            misses = np.zeros(lanes.shape[0], np.int64)
+            started = np.zeros(lanes.shape[0], np.int64)
             for c in columns:
                 step = flat[state * CODES + c]
                 miss = step < 0
-                misses += miss
+                # A letter that no sample text holds leads back to the start, and is a phrase by itself.
+                started += (miss | (state == 0)) & (c != PAD)
                 state = np.where(miss, root[c], step).astype(np.intp)
-            found[k] = misses + (state > 0)
+            found[k] = started
         return found
 
     def parse(self, texts: list[str]) -> tuple[np.ndarray, np.ndarray]:
@@ -152,7 +157,8 @@ def identify_languages(docs: DataFrame, samples: list[tuple[str, str]], text: st
     """Language of every text: ``doc_id``, ``lang_pred``, ``score``, ``phrases``, the count of the winner, and ``letters``, with gaps.
 
     The language that needs the fewest phrases wins, the first in code-point
-    order among equals.  ``score`` is its weight among all languages when each
+    order among equals.  Phrases are weighted by the bits that one takes, so that
+    a language with a short sample is judged like the others.  ``score`` is its weight among all languages when each
     phrase more than the fewest divides a language's weight by e.  Null texts,
     texts without a letter, and all texts if nothing was learned, get ``und``
     with score 0.  Each row is judged by its text alone, so repeated rows and
@@ -168,12 +174,13 @@ def identify_languages(docs: DataFrame, samples: list[tuple[str, str]], text: st
             at = np.flatnonzero(lettered)
             if len(at) and known.value:
                 parser = _parser(known.value)
-                needed, letters[at] = parser.parse(rows["text"].iloc[at].tolist())
+                counted, letters[at] = parser.parse(rows["text"].iloc[at].tolist())
+                needed = counted * parser.weights[:, None]
                 best = needed.argmin(axis=0)
                 least = needed.min(axis=0)
                 name[at] = np.array(parser.languages, object)[best]
                 score[at] = 1 / np.exp(least - needed).sum(axis=0)
-                fewest[at] = least.astype(int)
+                fewest[at] = counted[best, np.arange(len(at))].astype(int)
             yield pd.DataFrame({"doc_id": rows["doc_id"], "lang_pred": name, "score": score, "phrases": pd.array(fewest, "Int64"), "letters": letters})
 
     kind = docs.schema[doc].dataType.simpleString()
