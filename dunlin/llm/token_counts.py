@@ -10,6 +10,7 @@ from __future__ import annotations
 
 import base64
 import os
+import re
 
 import numpy as np
 import pandas as pd
@@ -21,6 +22,10 @@ from dunlin.session import read_table
 
 SPLIT = r"""'s|'t|'re|'ve|'m|'ll|'d| ?\p{L}+| ?\p{N}+| ?[^\s\p{L}\p{N}]+|\s+(?!\S)|\s+"""
 RULES = ("first", "last", "share")
+#: White space as the pattern above means it, in runs that are too long for the tokenizer's own search.
+LONG_BLANK = re.compile("[\t-\r \x85\xa0\u1680\u2000-\u200a\u2028\u2029\u202f\u205f\u3000]{100000,}")
+#: Blanks of such a run that are encoded together.
+BLANKS = 50_000
 
 
 def read_ranks(path: str | None = None) -> dict[bytes, int]:
@@ -30,6 +35,21 @@ def read_ranks(path: str | None = None) -> dict[bytes, int]:
         return {base64.b64decode(token): int(rank) for token, rank in (line.split() for line in lines if line.strip())}
 
 
+def encoded(text: str, encoding) -> list[int]:
+    """Tokens of ``text``, of which a very long run of blanks is encoded in pieces.
+
+    The pattern makes one piece of such a run but for its last blank, which
+    goes to what follows.  Here that piece is cut every few thousand blanks.
+    """
+    tokens, at = [], 0
+    for run in LONG_BLANK.finditer(text):
+        tokens += encoding.encode_ordinary(text[at : run.start()])
+        at = run.end() - (run.end() < len(text))
+        for cut in range(run.start(), at, BLANKS):
+            tokens += encoding.encode_ordinary(text[cut : min(cut + BLANKS, at)])
+    return tokens + encoding.encode_ordinary(text[at:])
+
+
 def section_counts(text: str, starts: np.ndarray, ends: np.ndarray, encoding, widths: np.ndarray, rule: str) -> np.ndarray:
     """Tokens of ``text`` that fall to each span of characters.
 
@@ -37,7 +57,7 @@ def section_counts(text: str, starts: np.ndarray, ends: np.ndarray, encoding, wi
     first byte lies, with ``last`` where its last byte lies, and with
     ``share`` in proportion to its bytes on each side.
     """
-    tokens = np.array(encoding.encode_ordinary(text), np.int64)
+    tokens = np.array(encoded(text, encoding), np.int64)
     edges = np.concatenate(([0], np.cumsum(widths[tokens])))
     raw = np.frombuffer(text.encode("utf-8", "replace"), np.uint8)
     at_char = np.append(np.flatnonzero((raw & 0xC0) != 0x80), len(raw))
