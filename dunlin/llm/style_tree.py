@@ -46,6 +46,8 @@ FURNITURE_NAMES = set(
     "sidebar widget cookie cookies consent notice popup modal newsletter subscribe signup login share sharing social related recommended "
     "comment comments disqus replies pagination pager contentinfo complementary search".split()
 )
+# Those of them that never hold the article, however long or varied their text is.
+AFTERTHOUGHTS = set("footer contentinfo comment comments disqus replies".split())
 ARTICLE = {"article", "main"}
 CLOSED_BY = {
     "li": {"li"}, "dt": {"dt", "dd"}, "dd": {"dt", "dd"}, "tr": {"tr", "td", "th"}, "td": {"td", "th"}, "th": {"td", "th"},
@@ -64,7 +66,7 @@ NAMED = re.compile(r"\b(class|id|role)\s*=\s*(?:\"([^\"]*)\"|'([^']*)'|([^\s\"'>
 class Branch:
     """An element of a page: its node in the style tree, and what its markup declares."""
 
-    __slots__ = ("tag", "node", "inside", "furniture", "article", "children", "texts", "own")
+    __slots__ = ("tag", "node", "inside", "furniture", "afterthought", "article", "children", "texts", "own")
 
     def __init__(self, tag: str, attributes: str, parent: "Branch | None"):
         names = sorted({w for m in NAMED.finditer(attributes) for w in re.findall(r"[a-z]+", (m[2] or m[3] or m[4] or "").lower())}) if attributes else []
@@ -77,6 +79,7 @@ class Branch:
         self.furniture = tag in FURNITURE or header or (
             tag not in ("html", "body") and tag not in ARTICLE and not FURNITURE_NAMES.isdisjoint(names)
         )
+        self.afterthought = tag not in ("html", "body") and not AFTERTHOUGHTS.isdisjoint([tag, *names])
         if parent is not None:
             parent.children.append(label)
 
@@ -208,6 +211,8 @@ def main_text(page: str | None, template: set[int], important: set[int] = frozen
     of the text outside the template.  Where the markup declares an article, it
     alone is read, and kept whole even if other pages repeat it.  An article
     inside furniture counts as one if it is no shorter than the text outside furniture.
+    Footers and readers' comments go in any case, unless all text outside
+    furniture is in them: then the name is that of a wrapper.
     """
     own, shown, sheltered, wrappers = [], [], [], set()
     for branch, text in page_blocks(page or "")[1]:
@@ -219,6 +224,15 @@ def main_text(page: str | None, template: set[int], important: set[int] = frozen
                 break
         else:
             own.append((branch, text))
+    apart, around_them = [], set()
+    for branch, text in own:
+        named = [b for b in branch.and_above() if b.afterthought]
+        if named:
+            around_them.update(named[-1].inside.and_above())
+        else:
+            apart.append((branch, text))
+    if any(all(b in around_them for b in branch.and_above() if b.furniture) for branch, _ in apart):
+        own = apart
     for branch, text in own:
         for above in branch.and_above():
             above.own += len(text)

@@ -144,6 +144,23 @@ def test_held_out_languages(spark, data_dir):
     assert sorted((r.doc_id or 0, r.lang_pred) for r in odd.collect()) == [(0, "en"), (1, "und"), (2, "und")]
 
 
+def test_phrases_equal_a_greedy_parse(invented):
+    samples = (("aa", invented(40)), ("bb", invented(30) + " xyz"))
+    parser = cross_parsing.CrossParser(samples)
+    texts = [invented(n % 5 + 1)[n % 4 :] + tail for n in range(60) for tail in ("", "é", " zx", "qé q")]
+    counted, _ = parser.parse(texts)
+    known = [parser.coded(text).tobytes() for _, text in samples]
+    for k, sample in enumerate(known):
+        for text, got in zip(texts, counted[k]):
+            rest, phrases = parser.coded(text).tobytes(), 0
+            while rest:
+                n = 1
+                while n < len(rest) and rest[: n + 1] in sample:
+                    n += 1
+                rest, phrases = rest[n:], phrases + 1
+            assert got == phrases
+
+
 def test_lattice_sums_all_segmentations():
     pieces, share = [b"a", b"b", b"ab", b"ba", b"aba"], np.log([0.3, 0.2, 0.2, 0.1, 0.2])
 
@@ -186,9 +203,18 @@ def test_names_around_a_page_do_not_hide_its_text(invented):
 def test_importance_decides_over_names(spark, invented):
     tags = ["p", "h2", "pre", "ul", "table"]
     part = lambda i: "".join(f"<{tags[i // 5**k % 5]}>{invented(2)} review {i}</{tags[i // 5**k % 5]}>" for k in range(3))
-    page = lambda i: f'<div class="story">{invented(40)}</div><div class="comment">{part(i)}</div><div class="promo">buy {invented(2)}</div>'
+    page = lambda i: f'<div class="story">{invented(40)}</div><div class="related">{part(i)}</div><div class="comment">said {part(i)}</div><div class="promo">buy {invented(2)}</div>'
     rows = spark.createDataFrame([(i, "http://h.x", page(i)) for i in range(60)], "page_id long, url string, html string")
-    assert all(f"review {r.page_id}" in r.text and "buy" not in r.text for r in style_tree.extract_main_text(rows).collect())
+    for r in style_tree.extract_main_text(rows).collect():
+        assert f"review {r.page_id}" in r.text and "said" not in r.text and "buy" not in r.text
+
+
+def test_long_comments_and_footers_go(invented):
+    story, said = invented(30), invented(300)
+    for end in (f'<div class="comments"><p>{said}</p></div>', f"<footer>{said}</footer>"):
+        for page in (f"<article><p>{story}</p>{end}</article>", f"<p>{story}</p>{end}", f'<form class="search"><p>{story}</p>{end}</form>'):
+            assert style_tree.main_text(page, set()) == story
+    assert style_tree.main_text(f'<div class="with-comments"><div class="menu">Home</div><p>{story}</p></div>', set()) == story
 
 
 def test_archives_give_back_their_records(spark, scratch_dir):
@@ -233,3 +259,9 @@ def test_tokens_of_lines_add_up(spark, rule):
     got = token_counts.count_section_tokens(docs(spark, rows), token_counts.read_ranks(), rule).toPandas()
     assert got.groupby("doc_id").n_tokens.sum().tolist() == pytest.approx(got.groupby("doc_id").doc_tokens.first().tolist())
     assert got.groupby("doc_id").size().tolist() == [4, 1, 1]
+
+
+def test_a_million_blanks_are_counted(spark):
+    rows = [(1, "a" + " " * 1_000_000 + "b", "en", "a"), (2, "\n" * 200_000, "en", "a")]
+    got = token_counts.count_section_tokens(docs(spark, rows), token_counts.read_ranks()).toPandas()
+    assert (got.groupby("doc_id").n_tokens.sum() == got.groupby("doc_id").doc_tokens.first()).all() and (got.doc_tokens > 2).all()
