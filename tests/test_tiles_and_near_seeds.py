@@ -2,7 +2,8 @@
 
 import random
 
-from dunlin.operators import seeding
+from dunlin.operators import index, seeding
+from dunlin.session import cut_lineage
 from dunlin.sources.genome import tile_reference_contigs
 
 
@@ -26,3 +27,11 @@ def test_near_seeds_equal_a_plain_comparison(spark):
     apart = {(i, j): sum(a != b for a, b in zip(x, y)) for i, x in enumerate(reads) for j, y in enumerate(index)}
     got = seeding.match_seeds_one_mismatch(seeds, table, 1, 6).select("pair_id", "start", "mismatches").collect()
     assert sorted(map(tuple, got)) == sorted((*key, n) for key, n in apart.items() if n < 2)
+
+
+def test_seed_counts_are_not_gathered_for_a_broadcast(spark):
+    tiles = cut_lineage(spark.createDataFrame([(0, 0, 0, "ACGTACGTAC")], "contig_id long, tile long, start long, seq string"))
+    counted = index.counted_seeds(index.build_seed_index(tiles, 4))
+    assert "Broadcast" not in counted._jdf.queryExecution().executedPlan().toString()
+    got = {(r["start"], r["seed"], r["occurrences"]) for r in counted.collect()}
+    assert got == {(i, "ACGTACGTAC"[i:i + 4], 2 if i < 3 or i > 3 else 1) for i in range(7)}
