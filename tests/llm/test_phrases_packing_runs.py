@@ -51,6 +51,12 @@ def test_phrases_equal_counts_of_all_phrases(spark, first):
     assert sorted(map(tuple, got)) == ranked_by_hand(rows, 12, first)
 
 
+def test_languages_with_names_that_begin_alike_are_counted_apart(spark):
+    rows = [(i, "new york " * (i + 1) + "old town", f"language-{'ab'[i % 2]}") for i in range(20)]
+    got = collocations.rank_collocations(collocations.frequent_phrases(docs(spark, rows), 8), 50).collect()
+    assert sorted(map(tuple, got)) == ranked_by_hand(rows, 8, 50)
+
+
 def test_no_texts_have_no_phrases(spark):
     assert collocations.rank_collocations(collocations.frequent_phrases(docs(spark, []))).count() == 0
 
