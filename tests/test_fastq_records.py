@@ -92,3 +92,13 @@ def test_integrity_counts_copies(spark, small_dir):
     raw = spark.read.parquet(f"{small_dir}/fastq_lines.parquet")
     copies = raw.count() - raw.dropDuplicates(["file_name", "line_no"]).count()
     assert rep.agg(F.sum("duplicate_rows")).collect()[0][0] == copies
+
+
+def test_lines_are_dealt_out_before_they_are_grouped(spark, small_dir):
+    # Grouping within the scan would hold all lines of a file split in one task.
+    lines = spark.read.parquet(f"{small_dir}/fastq_lines.parquet")
+    for df in (fastq.load_fastq_lines(lines), fastq.assemble_fastq_records(lines), fastq.check_fastq_file_integrity(lines)):
+        plan = df._jdf.queryExecution().executedPlan().toString().splitlines()
+        scan = next(i for i, node in enumerate(plan) if "FileScan" in node)
+        below = [node for node in plan[:scan] if "Aggregate" in node or "Exchange" in node]
+        assert "REPARTITION_BY_NUM" in below[-1]
