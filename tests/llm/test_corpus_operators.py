@@ -243,6 +243,14 @@ def test_neighbours_of_copies_and_odd_vectors(spark):
     assert found >= 0.9 * 70 and {r.vec_id for r in got if r.query_id == 1000} == set(range(1001, 1011))
 
 
+def test_first_links_lead_to_true_neighbours(spark):
+    v = np.random.default_rng(5).normal(size=(6000, 32)).astype(np.float32)
+    nodes = spark.createDataFrame([(i, x.tolist()) for i, x in enumerate(v)], "node long, v array<float>")
+    got = {(r.a, r.b) for r in neighbour_graph.first_links(nodes).collect()}
+    near = {(q, int(i)) for q in range(0, 6000, 100) for i in np.argsort(((v - v[q]) ** 2).sum(axis=1))[1:11]}
+    assert len(got & near) >= 0.9 * len(near)
+
+
 def test_walks_widen_until_true_neighbours_are_found(spark, monkeypatch):
     monkeypatch.setattr(neighbour_graph, "BEAM", 20)
     monkeypatch.setattr(neighbour_graph, "DEGREE", 8)
