@@ -51,6 +51,14 @@ def test_phrases_equal_counts_of_all_phrases(spark, first):
     assert sorted(map(tuple, got)) == ranked_by_hand(rows, 12, first)
 
 
+def test_counts_are_passed_on_in_pieces(spark, monkeypatch):
+    monkeypatch.setattr(collocations, "ROWS", 3)
+    texts = spark.createDataFrame([("en", "a b c a b d a b e f"), ("en", "")], "lang string, text string").coalesce(1)
+    marked = np.full(collocations.BITMAPS * collocations.BITS // 8, 255, np.uint8)
+    got = Counter((r["size"], r["n"]) for r in collocations.count_phrases(texts, 1, marked).collect())
+    assert got == {(1, 3): 2, (1, 1): 4, (2, 3): 1, (2, 1): 6, (3, 1): 8, (4, 1): 7, (5, 1): 6}
+
+
 def test_languages_with_names_that_begin_alike_are_counted_apart(spark):
     rows = [(i, "new york " * (i + 1) + "old town", f"language-{'ab'[i % 2]}") for i in range(20)]
     got = collocations.rank_collocations(collocations.frequent_phrases(docs(spark, rows), 8), 50).collect()
