@@ -59,6 +59,19 @@ def test_counts_are_passed_on_in_pieces(spark, monkeypatch):
     assert got == {(1, 3): 2, (1, 1): 4, (2, 3): 1, (2, 1): 6, (3, 1): 8, (4, 1): 7, (5, 1): 6}
 
 
+def test_tasks_do_not_name_the_same_phrases_again(spark, monkeypatch):
+    rows = [(i, "one two three four, five six seven", "en") for i in range(2000)] + [(5000, "rare one " * 20, "en")]
+    named, name = [], collocations.name_phrases
+
+    def counted(*args):
+        named.append(name(*args))
+        return named[-1]
+
+    monkeypatch.setattr(collocations, "name_phrases", counted)
+    got = collocations.frequent_phrases(docs(spark, rows).repartition(40), 12).where("size > 0").count()
+    assert got == 10 + 6 + 9 and named[-1].where("key is not null").count() <= 9
+
+
 def test_languages_with_names_that_begin_alike_are_counted_apart(spark):
     rows = [(i, "new york " * (i + 1) + "old town", f"language-{'ab'[i % 2]}") for i in range(20)]
     got = collocations.rank_collocations(collocations.frequent_phrases(docs(spark, rows), 8), 50).collect()
