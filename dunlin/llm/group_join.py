@@ -9,10 +9,12 @@ common with that union bounds its likeness to every head, and only a group over
 the bound is opened, that is searched for the heads that are similar.
 
 At first each group has one head, its leader, the set closest to what the group
-has in common.  A leader can be unlike two sets that are like each other.  So
-where a fingerprint is held in several components, the sets outside its largest
-one head groups of their own, and all that share fingerprints with them are
-held against these.
+has in common.  A leader can be unlike two sets that are like each other.  Sets
+that share fingerprints across components are therefore looked at again by
+their rarest shingles.  Similar sets have one of these in common, while a crowd
+of sets that are only half alike has not.  Where such a shingle is held in
+several components, the sets outside its largest one head groups of their own,
+and all that share such shingles with them are held against these.
 """
 
 from __future__ import annotations
@@ -36,6 +38,8 @@ MIN_SHARED = 2
 SLICE = 500
 #: Shingles of the heads of one group, about; where more sets are heads, there are more groups.
 HEAD_SHINGLES = 500_000
+#: How common shingles are is estimated from one document in so many, in 128 bitmaps of 4 KiB for each power of two.
+COMMON_SAMPLE, BITMAPS, BITS = 16, 128, 32768
 
 _draw = np.random.default_rng(11)
 _TIMES = _draw.integers(0, 2**32, FINGERPRINTS * RANKS, dtype=np.uint32) | np.uint32(1)
@@ -131,35 +135,86 @@ def _group_links(heads: DataFrame, members: DataFrame, texts: DataFrame, percent
     return together.repartition(*cell).sortWithinPartitions(*cell, "role").mapInPandas(compare, "a long, b long")
 
 
+def _places(shingles: np.ndarray) -> np.ndarray:
+    """Places of shingles in the table of how common they are."""
+    return (shingles % np.uint64(BITMAPS * BITS)).astype(np.int64)
+
+
+def _commonness(texts: DataFrame) -> np.ndarray:
+    """For each place, the power of two that the number of sampled texts with a shingle there reaches."""
+
+    def count(batches):
+        for rows in batches:
+            place, n = np.unique(np.concatenate([_places(shingle_set(text)) for text in rows["text"]] or [[]]), return_counts=True)
+            yield pd.DataFrame({"place": place.astype(np.int64), "n": n})
+
+    sample = texts.where(F.pmod(F.xxhash64("doc_id", F.lit(5)), F.lit(COMMON_SAMPLE)) == 0).select("text")
+    counts = sample.mapInPandas(count, "place long, n long").groupBy("place").agg(F.sum("n").alias("n")).where("n > 1")
+    marks = counts.groupBy(F.floor(F.log2("n")).alias("level"), F.floor(F.col("place") / BITS).alias("bitmap")).agg(
+        F.bitmap_construct_agg(F.col("place") % BITS).alias("marks")
+    )
+    levels = np.zeros((BITMAPS, BITS), np.uint8)
+    for r in marks.collect():
+        levels[r["bitmap"]][np.unpackbits(np.frombuffer(r["marks"], np.uint8), bitorder="little").astype(bool)] = r["level"]
+    return levels.ravel()
+
+
+def _rarest_shingles(texts: DataFrame, percent: int) -> DataFrame:
+    """``doc_id`` and each ``shingle`` of its text that comes first in an order from rare to common.
+
+    A set has at least ``percent`` of its shingles in common with a similar one.
+    So if all shingles have one order, the first shingle that two similar sets
+    share is among the first ``100 - percent`` of a hundred, and one more, of
+    both.  This holds for any order; an estimate of what is rare will do.
+    """
+    known = texts.sparkSession.sparkContext.broadcast(_commonness(texts))
+
+    def first(batches):
+        for rows in batches:
+            docs, found = [np.empty(0, np.int64)], [np.empty(0, np.uint64)]
+            for doc, text in zip(rows["doc_id"], rows["text"]):
+                s = shingle_set(text)
+                if len(s):
+                    order = np.argsort(known.value[_places(s)], kind="stable")
+                    found.append(s[order[: len(s) * (100 - percent) // 100 + 1]])
+                    docs.append(np.full(len(found[-1]), doc))
+            yield pd.DataFrame({"doc_id": np.concatenate(docs), "shingle": np.concatenate(found).view(np.int64)})
+
+    return texts.select("doc_id", "text").mapInPandas(first, "doc_id long, shingle long")
+
+
 def _links_between_components(matrix: DataFrame, groups: DataFrame, components: DataFrame, texts: DataFrame, percent: int) -> DataFrame:
     """Links between similar sets that share fingerprints, but are in different components.
 
-    Of each fingerprint's holders, those outside its largest component become
-    heads.  A head's home is the most central leader that it shares a
-    fingerprint with, so heads that are alike meet in few groups, and a set is
-    held against a group once, however many heads it resembles.
+    Of each of their rarest shingles' holders, those outside its largest
+    component become heads.  A head's home is the most central leader that it
+    shares a fingerprint with, so heads that are alike meet in few groups, and
+    a set is held against a group once, however many heads it resembles.
     """
     held = matrix.join(components, matrix["doc_id"] == components["node"], "left").select(
         "print", "doc_id", "n_shingles", F.coalesce("component", "doc_id").alias("component")
     )
-    counts = held.groupBy("print", "component").count()
-    mixed = counts.groupBy("print").agg(F.max(F.struct("count", "component"))["component"].alias("main"), F.count("*").alias("components"))
-    rows = cut_lineage(held.join(mixed.where("components > 1"), "print").join(groups, "print"))
-    outside = rows.where("component <> main")
-    heads = outside.groupBy("doc_id").agg(
-        F.first("component").alias("component"), F.first("n_shingles").alias("n_shingles"), F.min(F.struct("order", "leader"))["leader"].alias("home")
+    mixed = held.groupBy("print").agg(F.min("component").alias("least"), F.max("component").alias("most")).where("least < most")
+    homes = cut_lineage(
+        held.join(mixed.select("print"), "print").join(groups, "print").groupBy("doc_id").agg(
+            F.first("component").alias("component"), F.first("n_shingles").alias("n_shingles"),
+            F.min(F.struct("order", "leader"))["leader"].alias("home"), F.count("*").alias("shared"),
+        ).where(F.col("shared") >= MIN_SHARED).drop("shared")
     )
+    looked_at = cut_lineage(rows_with_ids(texts, homes).join(homes.select("doc_id"), "doc_id"))
+    rare = cut_lineage(_rarest_shingles(looked_at, percent))
+    rare = rare.join(homes.select("doc_id", "component"), "doc_id")
+    counts = rare.groupBy("shingle", "component").count()
+    mixed = counts.groupBy("shingle").agg(F.max(F.struct("count", "component"))["component"].alias("main"), F.count("*").alias("components"))
+    rows = cut_lineage(rare.join(mixed.where("components > 1").select("shingle", "main"), "shingle"))
+    heads = homes.join(rows.where("component <> main").select("doc_id").distinct(), "doc_id")
     blocks = heads.groupBy("home").agg(F.ceil(F.sum("n_shingles") / HEAD_SHINGLES).alias("blocks"))
     heads = cut_lineage(heads.join(blocks, "home").select("home", F.pmod(F.xxhash64("doc_id"), "blocks").alias("block"), "doc_id", "component"))
-    met = rows.select("print", "doc_id").join(heads, "doc_id").groupBy("print", "home", "block").agg(
+    met = rows.select("shingle", "doc_id").join(heads, "doc_id").groupBy("shingle", "home", "block").agg(
         F.min("component").alias("least"), F.max("component").alias("most")
     )
-    members = (
-        rows.select("print", "doc_id", "component").join(met, "print").where("component <> least or component <> most")
-        .groupBy("home", "block", "doc_id").agg(F.first("component").alias("component"), F.count("*").alias("shared"))
-        .where(F.col("shared") >= MIN_SHARED).drop("shared")
-    )
-    return _group_links(heads, cut_lineage(members), texts, percent)
+    members = rows.select("shingle", "doc_id", "component").join(met, "shingle").where("component <> least or component <> most")
+    return _group_links(heads, cut_lineage(members.select("home", "block", "doc_id", "component").distinct()), looked_at, percent)
 
 
 def similar_documents(docs: DataFrame, percent: int = 80, text: str = "text", doc: str = "doc_id") -> DataFrame:

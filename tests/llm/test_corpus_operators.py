@@ -69,6 +69,26 @@ def test_similar_members_of_a_group_meet_without_their_leader(spark, invented):
     assert len(got) == 1 and {got[0].a, got[0].b} in ({1, 2}, {2, 4})
 
 
+def test_a_crowd_of_half_alike_texts_is_not_held_against_itself(spark, invented, monkeypatch):
+    base, rows = invented(100).split(), []
+    for i in range(150):  # any two have about half of their shingles in common
+        words = list(base)
+        for k in range(5):
+            words[(i * 7 + k * 23) % 100] = f"new{i}x{k}"
+        rows.append((i, " ".join(words), "en", "a"))
+    rows.append((900, rows[40][1] + " and more", "en", "a"))
+    held, link = [], group_join._group_links
+
+    def counted(heads, members, texts, percent):
+        held.append(members.count())
+        return link(heads, members, texts, percent)
+
+    monkeypatch.setattr(group_join, "_group_links", counted)
+    got = {r.doc_id: r.component_id for r in group_join.similar_documents(docs(spark, rows)).collect()}
+    assert got == {i: i for i in range(150)} | {900: 40}
+    assert held[1] <= 30
+
+
 def test_a_group_finds_the_heads_that_resemble_a_set():
     draw = np.random.default_rng(4)
     sets = [np.unique(draw.integers(0, 60, n).astype(np.uint64)) for n in draw.integers(1, 150, 80)]
