@@ -35,3 +35,16 @@ def test_seed_counts_are_not_gathered_for_a_broadcast(spark):
     assert "Broadcast" not in counted._jdf.queryExecution().executedPlan().toString()
     got = {(r["start"], r["seed"], r["occurrences"]) for r in counted.collect()}
     assert got == {(i, "ACGTACGTAC"[i:i + 4], 2 if i < 3 or i > 3 else 1) for i in range(7)}
+
+
+def seeds_and_index(spark):
+    """Seeds of one made-up read and an index with an equal seed and one a base apart, both written as tables."""
+    mates = cut_lineage(spark.createDataFrame([("r", 0, 1, "q", "ACGTA", "IIIII")], "r1_file string, pair_id long, mate int, qname string, seq string, qual string"))
+    table = cut_lineage(spark.createDataFrame([("ACGT", 0, 4), ("CCGT", 0, 9)], "seed string, contig_id long, start long"))
+    return seeding.extract_read_seeds(mates, 4), table
+
+
+def test_read_seeds_are_not_gathered_for_a_broadcast(spark):
+    exact = seeding.match_seeds_exact(*seeds_and_index(spark))
+    assert "Broadcast" not in exact._jdf.queryExecution().executedPlan().toString()
+    assert [(r["reverse"], r["offset"], r["start"]) for r in exact.collect()] == [(False, 0, 4)]
