@@ -48,3 +48,9 @@ def test_read_seeds_are_not_gathered_for_a_broadcast(spark):
     exact = seeding.match_seeds_exact(*seeds_and_index(spark))
     assert "Broadcast" not in exact._jdf.queryExecution().executedPlan().toString()
     assert [(r["reverse"], r["offset"], r["start"]) for r in exact.collect()] == [(False, 0, 4)]
+
+
+def test_neighbours_of_seeds_are_not_gathered_for_a_broadcast(spark):
+    near = seeding.match_seeds_one_mismatch(*seeds_and_index(spark), 1, 4)
+    assert "Broadcast" not in near._jdf.queryExecution().executedPlan().toString()
+    assert {(r["reverse"], r["offset"], r["start"], r["mismatches"]) for r in near.collect()} == {(False, 0, 4, 0), (False, 0, 9, 1)}
