@@ -2,7 +2,7 @@
 
 import random
 
-from dunlin.operators import index, seeding
+from dunlin.operators import index, scoring, seeding
 from dunlin.session import cut_lineage
 from dunlin.sources.genome import tile_reference_contigs
 
@@ -54,3 +54,11 @@ def test_neighbours_of_seeds_are_not_gathered_for_a_broadcast(spark):
     near = seeding.match_seeds_one_mismatch(*seeds_and_index(spark), 1, 4)
     assert "Broadcast" not in near._jdf.queryExecution().executedPlan().toString()
     assert {(r["reverse"], r["offset"], r["start"], r["mismatches"]) for r in near.collect()} == {(False, 0, 4, 0), (False, 0, 9, 1)}
+
+
+def test_reads_are_not_gathered_for_their_candidates(spark):
+    mates = cut_lineage(spark.createDataFrame([("r", 0, 1, "q", "ACGTA", "IIIII")], "r1_file string, pair_id long, mate int, qname string, seq string, qual string"))
+    candidates = cut_lineage(spark.createDataFrame([("r", 0, 1, False, 0, 2)], "r1_file string, pair_id long, mate int, reverse boolean, contig_id long, diagonal long"))
+    rows = scoring._candidate_reads(candidates, mates)
+    assert "Broadcast" not in rows._jdf.queryExecution().executedPlan().toString()
+    assert [(r["diagonal"], r["oseq"]) for r in rows.collect()] == [(2, "ACGTA")]
