@@ -43,16 +43,17 @@ def shard_sam_run_lines(merged: DataFrame, n: int = 4) -> DataFrame:
     return head.unionByName(body)
 
 
-def stage_fastq_shards(pairs: DataFrame, n: int = 8) -> DataFrame:
+def stage_fastq_shards(pairs: DataFrame, n: int = 8, parts: int | None = None) -> DataFrame:
     """FASTQ lines of ``n`` shards, one file per shard and mate; record i spans lines 4i..4i+3 of both.
 
     ``pairs`` are positional pairs (``r1_file, pair_id, r1, r2`` with
-    ``name, seq, plus, qual``); their lines are written unchanged.
+    ``name, seq, plus, qual``); their lines are written unchanged.  ``parts`` is the
+    number of parts they are numbered in, as in ``dense_ordinal``.
     """
     if n < 1:
         raise ValueError("n must be >= 1")
     keyed = pairs.withColumn("shard", F.pmod(F.xxhash64("r1_file", "pair_id"), F.lit(n)).cast("int"))
-    numbered = dense_ordinal(keyed, ["shard"], ["r1_file"], "pair_id", name="rec")
+    numbered = dense_ordinal(keyed, ["shard"], ["r1_file"], "pair_id", name="rec", parts=parts)
     fields = ("name", "seq", "plus", "qual")
     return numbered.select(
         "shard",

@@ -7,10 +7,12 @@ import pytest
 from pyspark.sql import functions as F
 
 from frames import assert_frames_equal, duck, frame
+from dunlin.functions.ordinal import dense_ordinal
 from dunlin.operators import index as idx
 from dunlin.plans import jobs
 from dunlin.plans import read_qc as qc
 from dunlin.plans import sam_reports
+from dunlin.sinks.text_files import sorted_parts
 
 
 def text_below(folder):
@@ -124,3 +126,24 @@ def test_mapq_histogram_matches_sql(spark, small_dir):
     got = frame(jobs.mapq_histogram(spark, small_dir), ["run", "mapq"])
     want = duck(sam_reports.MAPQ_HISTOGRAM_SQL, small_dir)
     assert_frames_equal(got, want, ["run", "mapq"])
+
+
+def test_lines_of_a_large_table_are_written_in_more_parts(spark, scratch_dir):
+    """A small limit on what a scan gives to one task stands for a large table."""
+    name, before = "spark.sql.files.maxPartitionBytes", spark.conf.get("spark.sql.files.maxPartitionBytes")
+    table = f"{scratch_dir}/lines"
+    spark.range(4000).select(F.lit("a.txt").alias("file"), F.col("id").alias("line_no"), F.sha2(F.col("id").cast("string"), 256).alias("line")).repartition(8).write.parquet(table)
+    spark.conf.set(name, "4096")
+    try:
+        parts = sorted_parts(spark.read.parquet(table)).rdd.glom().map(lambda rows: [r.line_no for r in rows]).collect()
+    finally:
+        spark.conf.set(name, before)
+    assert max(map(len, parts)) < 4000 / 16
+    assert [n for part in parts for n in part] == list(range(4000))
+
+
+def test_rows_are_numbered_in_the_parts_asked_for(spark):
+    rows = spark.range(1000).select((F.col("id") % 3).alias("g"), F.col("id").alias("n"))
+    numbered = dense_ordinal(rows, ["g"], [], "n", block=16, parts=40)
+    assert numbered.rdd.getNumPartitions() == 40
+    assert {tuple(r) for r in numbered.select("n", "ord").collect()} == {(i, i // 3) for i in range(1000)}
